@@ -10,14 +10,20 @@ the number of distinct values, not rows.  Approximate variants use
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
 from pyspark.sql.types import DoubleType
 
+# The p-value helper runs in Python workers; ship its code with the task so
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c

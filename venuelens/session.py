@@ -40,16 +40,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their tables, models and streaming progress below it, and cut
-    long lineage with ``DataFrame.checkpoint()`` into it.
+    long lineage with ``DataFrame.checkpoint()`` into it.  When the session
+    names none, a folder inside ``spark.sql.warehouse.dir`` is used.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         value = jdir.get() if jdir.isDefined() else None
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an HDFS or object-store path) before running jobs")
+        # No checkpoint folder named: fall back to a folder inside the
+        # session's warehouse, which clusters place on shared storage.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        value = f"{warehouse}/_venuelens_work"
+        spark.conf.set("spark.checkpoint.dir", value)
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
@@ -61,5 +64,6 @@ def job_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     Outputs of different input folders never mix: the folder name carries a
     digest of the input path.
     """
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    location = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
+    tag = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
     return "/".join([checkpoint_dir(spark), "venuelens", tag, *parts])

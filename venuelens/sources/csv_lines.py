@@ -35,6 +35,10 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 PARSED_COLUMNS = ["file_name", "record_no", *SOURCE_COLUMNS]
 
+PARSED_SCHEMA = ", ".join(
+    ["file_name string", "record_no int"]
+    + [f"{c} {'int' if c == 'votes' else 'string'}" for c in SOURCE_COLUMNS])
+
 
 def first_deliveries(lines: DataFrame) -> DataFrame:
     """Lines of the earliest delivery of every file name, each line once."""
