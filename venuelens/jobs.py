@@ -371,7 +371,7 @@ def _winner(spark, tables_dir):
     model_dir = _selection_dir(spark, tables_dir)
     if not path_exists(spark, f"{model_dir}/leaderboard"):
         studies.model_selection(clean_strict(spark, tables_dir), model_dir)
-    board = spark.read.parquet(f"{model_dir}/leaderboard")
+    board = studies.read_leaderboard(spark, model_dir)
     if not path_exists(spark, f"{model_dir}/best"):
         return board, None
     return board, models.load_model(spark, f"{model_dir}/best")

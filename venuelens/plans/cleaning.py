@@ -26,7 +26,7 @@ from venuelens.functions import (
     parse_cost, parse_rating, parse_rating_suffix, presence_flag, price_tier,
     rating_tier, strip, token_count, yes_flag)
 from venuelens.operators.relational import dedup_rows, with_global_stats
-from venuelens.sources.schema import ANALYSIS_COLUMNS
+from venuelens.sources.schema import ANALYSIS_COLUMNS, conform_listings
 
 PROFILES = ("eda", "segment", "market", "dashboard", "strict", "training")
 
@@ -120,8 +120,12 @@ def bayesian_score(votes, rating, prior_mean, prior_votes):
 
 def dashboard_with_priors(raw: DataFrame) -> DataFrame:
     """The dashboard rows with the cost median and the Bayesian prior columns
-    (``cost_median``, ``prior_mean``, ``prior_votes``) still attached."""
-    kept = raw.where(F.col("name").isNotNull() & F.col("location").isNotNull())
+    (``cost_median``, ``prior_mean``, ``prior_votes``) still attached.
+
+    Absent source columns are synthesised as nulls first, so a partial table
+    still cleans: no rating, cost 400, votes 0, no liked dishes.
+    """
+    kept = conform_listings(raw).where(F.col("name").isNotNull() & F.col("location").isNotNull())
     parsed = kept.select(
         "listing_id", "name",
         *[F.coalesce(F.col(c), F.lit(v)).alias(c) for c, v in DASHBOARD_DEFAULTS.items()

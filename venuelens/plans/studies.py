@@ -112,11 +112,17 @@ def model_selection(strict: DataFrame, model_dir: str):
     if best is not None:
         models.save_model(best, f"{model_dir}/best")
     split.unpersist()
-    return spark.read.parquet(f"{model_dir}/leaderboard"), best, test
+    return read_leaderboard(spark, model_dir), best, test
+
+
+def read_leaderboard(spark: SparkSession, model_dir: str) -> DataFrame:
+    """The stored leaderboard in candidate order."""
+    order = F.array_position(F.array(*[F.lit(n) for n in models.CANDIDATES]), F.col("model_name"))
+    return spark.read.parquet(f"{model_dir}/leaderboard").orderBy(order)
 
 
 def load_selection(spark: SparkSession, model_dir: str) -> tuple[DataFrame, PipelineModel]:
-    board = spark.read.parquet(f"{model_dir}/leaderboard")
+    board = read_leaderboard(spark, model_dir)
     return board, models.load_model(spark, f"{model_dir}/best")
 
 
