@@ -72,3 +72,16 @@ def test_read_listings_csv(spark, tmp_path):
     assert row["address"] == "1, Main Rd" and row["phone"] is None and row["dish_liked"] is None
     assert row["approx_cost_for_two"] == "1,200" and row["votes"] == 10
     assert row["listed_in_type"] == "Delivery"
+
+
+def test_cleaning_audit_agrees_with_profiles(spark, sf001):
+    audit = {r["profile"]: r for r in jobs.cleaning_audit(spark, sf001).collect()}
+    raw = spark.read.parquet(table_path(sf001, "listings"))
+    for profile in ["eda", "segment", "market", "dashboard", "strict", "training"]:
+        row = audit[profile]
+        assert row["final_rows"] == getattr(jobs, f"clean_{profile}")(spark, sf001).count()
+        assert row["raw_rows"] == raw.count() and row["raw_columns"] == 18
+        assert row["has_target"] and row["non_empty"]
+    assert audit["eda"]["duplicates_removed"] == raw.count() - jobs.dedup_listings(spark, sf001).count()
+    filled = jobs.clean_training(spark, sf001)
+    assert filled.where("clean_rate IS NULL OR clean_cost IS NULL").count() == 0

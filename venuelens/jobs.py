@@ -330,7 +330,8 @@ def _split(spark, tables_dir):
 
 def fit_ridge(spark, tables_dir):
     train, _ = _split(spark, tables_dir)
-    model = models.fit_candidate("Ridge Regression", train.persist())
+    train = models.prepare_training(train)
+    model = models.fit_candidate("Ridge Regression", train)
     regressor = model.stages[-1]
     names = features.feature_names(model)
     rows = [(n, float(v)) for n, v in zip(names, regressor.coefficients.toArray().tolist())]
@@ -341,7 +342,8 @@ def fit_ridge(spark, tables_dir):
 
 def _fit_and_score(spark, tables_dir, name):
     train, test = _split(spark, tables_dir)
-    model = models.fit_candidate(name, train.persist())
+    train = models.prepare_training(train)
+    model = models.fit_candidate(name, train)
     scored = models.evaluate(name, model, test)
     rows = scored.collect()
     train.unpersist()
@@ -401,7 +403,7 @@ def _deployed_path(spark, tables_dir):
 def train_deployed_model(spark, tables_dir):
     """Fit the deployed forest on all training-profile rows, save it, and
     report its fit on those rows from the reloaded artifact."""
-    rows = clean_training(spark, tables_dir).persist()
+    rows = models.prepare_training(clean_training(spark, tables_dir))
     path = _deployed_path(spark, tables_dir)
     models.save_model(models.train_deployed(rows), path)
     reloaded = models.load_model(spark, path)

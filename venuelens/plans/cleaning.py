@@ -81,19 +81,25 @@ def _exploratory(raw: DataFrame, required: list[str]) -> DataFrame:
         yes_flag("book_table").alias("is_book_table"))
 
 
+# Columns whose absence drops a row, after the medians are taken.
+EDA_REQUIRED = ["rest_type", "cuisines", "location"]
+SEGMENT_REQUIRED = [*EDA_REQUIRED, "listed_in_type"]
+DASHBOARD_REQUIRED = ["name", "location"]
+
+
 def clean_eda(raw: DataFrame) -> DataFrame:
-    return _exploratory(raw, ["rest_type", "cuisines", "location"])
+    return _exploratory(raw, EDA_REQUIRED)
 
 
 def clean_segment(raw: DataFrame) -> DataFrame:
-    rows = _exploratory(raw, ["rest_type", "cuisines", "location", "listed_in_type"])
+    rows = _exploratory(raw, SEGMENT_REQUIRED)
     return (rows.withColumn("cuisine_count", token_count("cuisines"))
             .withColumn("price_tier", price_tier("clean_cost", "segment"))
             .withColumn("rating_tier", rating_tier("clean_rate")))
 
 
 def clean_market(raw: DataFrame) -> DataFrame:
-    rows = _exploratory(raw, ["rest_type", "cuisines", "location", "listed_in_type"])
+    rows = _exploratory(raw, SEGMENT_REQUIRED)
     return (rows.withColumn("cuisine_count", token_count("cuisines"))
             .withColumn("menu_complexity", menu_complexity("cuisine_count"))
             .withColumn("business_model", business_model("is_online_order", "is_book_table"))
@@ -162,14 +168,17 @@ STRICT_COLUMNS = [
 ]
 
 
-def strict_filter(raw: DataFrame) -> DataFrame:
-    """Rows with a usable rating, cost and vote count, as the modelling study
-    requires: rate present, not exactly NEW and without a dash; cost present
-    without a dash; votes present."""
+def strict_predicate():
+    """A usable rating, cost and vote count, as the modelling study requires:
+    rate present, not exactly NEW and without a dash; cost present without a
+    dash; votes present."""
     rate, cost = F.col("rate"), F.col("approx_cost_for_two")
-    return raw.where(
-        rate.isNotNull() & (rate != "NEW") & ~rate.contains("-")
-        & cost.isNotNull() & ~cost.contains("-") & F.col("votes").isNotNull())
+    return (rate.isNotNull() & (rate != "NEW") & ~rate.contains("-")
+            & cost.isNotNull() & ~cost.contains("-") & F.col("votes").isNotNull())
+
+
+def strict_filter(raw: DataFrame) -> DataFrame:
+    return raw.where(strict_predicate())
 
 
 def clean_strict(raw: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from venuelens.functions import (
     coerce_count, cuisine_tokens, first_token, parse_cost, parse_rating, parse_rating_prefix,
     round_half_even, yes_flag)
 from venuelens.plans import cleaning
-from venuelens.plans.statistics import exploratory_medians
 
 
 def parse_listing_fields(raw: DataFrame) -> DataFrame:
@@ -33,54 +32,62 @@ def bayesian_scores(raw: DataFrame) -> DataFrame:
                          "weighted_score")
 
 
-def _profile_row(raw_stats: DataFrame, profile: str, final: DataFrame,
-                 dedup_rows: DataFrame | None, medians: DataFrame | None) -> DataFrame:
-    row = raw_stats.crossJoin(final.agg(F.count(F.lit(1)).alias("final_rows")))
-    removed = F.lit(0)
-    if dedup_rows is not None:
-        row = row.crossJoin(dedup_rows)
-        removed = F.col("raw_rows") - F.col("_dedup_rows")
-    if medians is not None:
-        row = row.crossJoin(medians)
-    rating = F.col("rating_median") if "rating_median" in row.columns else F.lit(None)
-    cost = F.col("cost_median") if "cost_median" in row.columns else F.lit(None)
-    return row.select(F.lit(profile).alias("profile"), "raw_rows",
-                      removed.cast("long").alias("duplicates_removed"),
-                      rating.cast("double").alias("rating_median"),
-                      cost.cast("double").alias("cost_median"), "final_rows")
+def _all_present(cols) -> F.Column:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """Per profile: rows and columns in, duplicates removed, medians used,
-    rows kept and percent retained, plus the two output checks."""
-    raw_stats = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
-    raw_columns = len(raw.columns)
-    dedup = cleaning.dedup_listings(raw).agg(F.count(F.lit(1)).alias("_dedup_rows"))
-    dash_median = (raw.where(F.col("name").isNotNull() & F.col("location").isNotNull())
-                   .agg(F.coalesce(F.median(parse_cost("approx_cost_for_two")),
-                                   F.lit(cleaning.DASHBOARD_COST_FALLBACK)).alias("cost_median")))
-    train_medians = (raw.where(F.col("votes").isNotNull())
-                     .agg(F.median(parse_rating("rate")).alias("rating_median"),
-                          F.median(parse_cost("approx_cost_for_two")).alias("cost_median")))
-    medians = exploratory_medians(raw)
-    outputs = {
-        "eda": (cleaning.clean_eda(raw), dedup, medians),
-        "segment": (cleaning.clean_segment(raw), dedup, medians),
-        "market": (cleaning.clean_market(raw), dedup, medians),
-        "dashboard": (cleaning.clean_dashboard(raw), None, dash_median),
-        "strict": (cleaning.clean_strict(raw), None, None),
-        "training": (cleaning.clean_training(raw), None, train_medians),
-    }
-    rows = None
-    for profile, (final, dedup_rows, stats_row) in outputs.items():
-        part = _profile_row(raw_stats, profile, final, dedup_rows, stats_row)
-        has_target = "votes" in final.columns
-        part = part.select(
-            "profile", "raw_rows", F.lit(raw_columns).cast("int").alias("raw_columns"),
-            "duplicates_removed", "rating_median", "cost_median", "final_rows",
-            round_half_even(F.try_divide(F.col("final_rows") * 100.0, F.col("raw_rows")), 2)
-            .alias("percent_retained"),
-            (F.col("final_rows") > 0).alias("non_empty"),
-            F.lit(has_target).alias("has_target"))
-        rows = part if rows is None else rows.unionByName(part)
-    return rows
+    rows kept and percent retained, plus the two output checks.
+
+    A profile's kept rows and fill medians depend only on its filters, so the
+    whole audit is two aggregate passes - one over the raw rows and one over
+    the deduplicated rows - with conditional counts and medians, instead of
+    running the six profiles.
+    """
+    rating, cost = parse_rating("rate"), parse_cost("approx_cost_for_two")
+    dashboard_kept = _all_present(cleaning.DASHBOARD_REQUIRED)
+    voted = F.col("votes").isNotNull()
+    raw_stats = raw.agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(dashboard_kept).alias("dashboard_rows"),
+        F.coalesce(F.median(F.when(dashboard_kept, cost)),
+                   F.lit(cleaning.DASHBOARD_COST_FALLBACK)).alias("dashboard_cost"),
+        F.count_if(cleaning.strict_predicate()).alias("strict_rows"),
+        F.count_if(voted).alias("training_rows"),
+        F.median(F.when(voted, rating)).alias("training_rating"),
+        F.median(F.when(voted, cost)).alias("training_cost"))
+    dedup_stats = cleaning.dedup_listings(raw).agg(
+        F.count(F.lit(1)).alias("dedup_rows"),
+        F.count_if(_all_present(cleaning.EDA_REQUIRED)).alias("eda_rows"),
+        F.count_if(_all_present(cleaning.SEGMENT_REQUIRED)).alias("segment_rows"),
+        F.median(rating).alias("eda_rating"), F.median(cost).alias("eda_cost"))
+    both = raw_stats.crossJoin(dedup_stats)
+    removed = F.col("raw_rows") - F.col("dedup_rows")
+    none = F.lit(None).cast("double")
+    zero = F.lit(0).cast("long")
+    profiles = [
+        ("eda", removed, F.col("eda_rating"), F.col("eda_cost"), "eda_rows"),
+        ("segment", removed, F.col("eda_rating"), F.col("eda_cost"), "segment_rows"),
+        ("market", removed, F.col("eda_rating"), F.col("eda_cost"), "segment_rows"),
+        ("dashboard", zero, none, F.col("dashboard_cost"), "dashboard_rows"),
+        ("strict", zero, none, none, "strict_rows"),
+        ("training", zero, F.col("training_rating"), F.col("training_cost"), "training_rows"),
+    ]
+    rows = F.array(*[F.struct(
+        F.lit(name).alias("profile"), removed_rows.cast("long").alias("duplicates_removed"),
+        rating_median.cast("double").alias("rating_median"),
+        cost_median.cast("double").alias("cost_median"),
+        F.col(final).cast("long").alias("final_rows")) for name, removed_rows, rating_median,
+        cost_median, final in profiles])
+    # Every profile's output carries the votes column.
+    return (both.select("raw_rows", F.inline(rows))
+            .select("profile", "raw_rows", F.lit(len(raw.columns)).cast("int").alias("raw_columns"),
+                    "duplicates_removed", "rating_median", "cost_median", "final_rows",
+                    round_half_even(F.try_divide(F.col("final_rows") * 100.0, F.col("raw_rows")), 2)
+                    .alias("percent_retained"),
+                    (F.col("final_rows") > 0).alias("non_empty"),
+                    F.lit(True).alias("has_target")))

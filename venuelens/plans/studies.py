@@ -21,6 +21,16 @@ def write_output(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_outputs(outputs: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> None:
+    """Write several small outputs concurrently: each write is its own Spark
+    job, and running them from a few threads keeps every core busy while
+    one job waits on its final stage."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(lambda item: write_output(item[1], f"{out_dir}/{item[0]}"), outputs.items()))
+
+
 def _store(df: DataFrame, path: str) -> DataFrame:
     write_output(df, path)
     return df.sparkSession.read.parquet(path)
@@ -33,28 +43,30 @@ def _audit_row(raw: DataFrame, profile: str) -> DataFrame:
 def eda_report_run(raw: DataFrame, out_dir: str) -> DataFrame:
     eda = _store(cleaning.clean_eda(raw), f"{out_dir}/clean_eda")
     medians = statistics.exploratory_medians(raw)
-    write_output(_audit_row(raw, "eda"), f"{out_dir}/cleaning_audit")
-    write_output(reports.service_kpis(eda), f"{out_dir}/service_kpis")
-    write_output(reports.top_locations(eda), f"{out_dir}/top_locations")
-    write_output(statistics.box_panel(eda, "cost_by_online_order", "clean_cost", "online_order"),
-                 f"{out_dir}/box_plot_stats")
-    write_output(statistics.rating_density_by_online_order(eda, medians),
-                 f"{out_dir}/rating_density_by_online_order")
-    write_output(statistics.sample_plot_points(eda), f"{out_dir}/sample_plot_points")
+    write_outputs({
+        "cleaning_audit": _audit_row(raw, "eda"),
+        "service_kpis": reports.service_kpis(eda),
+        "top_locations": reports.top_locations(eda),
+        "box_plot_stats": statistics.box_panel(eda, "cost_by_online_order", "clean_cost",
+                                               "online_order"),
+        "rating_density_by_online_order": statistics.rating_density_by_online_order(eda, medians),
+        "sample_plot_points": statistics.sample_plot_points(eda),
+    }, out_dir)
     return eda
 
 
 def segment_report_run(raw: DataFrame, out_dir: str) -> DataFrame:
     segment = _store(cleaning.clean_segment(raw), f"{out_dir}/clean_segment")
-    write_output(_audit_row(raw, "segment"), f"{out_dir}/cleaning_audit")
-    write_output(reports.tier_summary(segment), f"{out_dir}/tier_summary")
-    write_output(reports.service_tier_pivot(segment), f"{out_dir}/service_tier_pivot")
-    write_output(reports.tier_by_delivery(segment), f"{out_dir}/tier_by_delivery")
-    write_output(reports.top_location_cost(segment), f"{out_dir}/top_location_cost")
-    write_output(statistics.correlation_matrix_segment(segment),
-                 f"{out_dir}/correlation_matrix_segment")
-    write_output(statistics.box_panel(segment, "rating_by_service", "clean_rate", "listed_in_type"),
-                 f"{out_dir}/box_plot_stats")
+    write_outputs({
+        "cleaning_audit": _audit_row(raw, "segment"),
+        "tier_summary": reports.tier_summary(segment),
+        "service_tier_pivot": reports.service_tier_pivot(segment),
+        "tier_by_delivery": reports.tier_by_delivery(segment),
+        "top_location_cost": reports.top_location_cost(segment),
+        "correlation_matrix_segment": statistics.correlation_matrix_segment(segment),
+        "box_plot_stats": statistics.box_panel(segment, "rating_by_service", "clean_rate",
+                                               "listed_in_type"),
+    }, out_dir)
     return segment
 
 
@@ -71,11 +83,11 @@ MARKET_VIEWS = {
 
 def market_report_run(raw: DataFrame, out_dir: str) -> DataFrame:
     market = _store(cleaning.clean_market(raw), f"{out_dir}/clean_market")
-    write_output(_audit_row(raw, "market"), f"{out_dir}/cleaning_audit")
-    for name, view in MARKET_VIEWS.items():
-        write_output(view(market), f"{out_dir}/{name}")
-    write_output(statistics.box_panel(market, "rating_by_complexity", "clean_rate",
-                                      "menu_complexity"), f"{out_dir}/box_plot_stats")
+    outputs = {name: view(market) for name, view in MARKET_VIEWS.items()}
+    outputs["cleaning_audit"] = _audit_row(raw, "market")
+    outputs["box_plot_stats"] = statistics.box_panel(market, "rating_by_complexity", "clean_rate",
+                                                     "menu_complexity")
+    write_outputs(outputs, out_dir)
     return market
 
 
@@ -83,12 +95,11 @@ def sql_analytics_run(table: DataFrame, out_dir: str) -> DataFrame:
     """Run the twenty business queries over a loaded listings table, store
     each result under its name and report the stored row counts."""
     spark = table.sparkSession
-    counts = []
-    for name, query in business.BUSINESS_QUERIES.items():
-        path = f"{out_dir}/{name}"
-        write_output(query(table), path)
-        counts.append(spark.read.parquet(path).select(F.lit(name).alias("query_name"),
-                                                      F.lit(1).alias("_one")))
+    write_outputs({name: query(table) for name, query in business.BUSINESS_QUERIES.items()},
+                  out_dir)
+    counts = [spark.read.parquet(f"{out_dir}/{name}").select(F.lit(name).alias("query_name"),
+                                                             F.lit(1).alias("_one"))
+              for name in business.BUSINESS_QUERIES]
     union = counts[0]
     for part in counts[1:]:
         union = union.unionByName(part)
@@ -135,14 +146,14 @@ def capstone_model_run(spark: SparkSession, sources: list[Source], out_dir: str)
         raise ValueError("the cleaned modelling table has no votes column")
     if strict.isEmpty():
         raise ValueError("the cleaned modelling table is empty; nothing to model")
-    write_output(statistics.describe_strict(strict), f"{out_dir}/describe_numeric")
-    write_output(statistics.votes_skewness(strict), f"{out_dir}/votes_skewness")
-    write_output(statistics.booking_rating_welch_test(strict),
-                 f"{out_dir}/booking_rating_welch_test")
-    write_output(statistics.model_feature_correlations(strict),
-                 f"{out_dir}/model_feature_correlations")
-    write_output(reports.engagement_hubs(strict), f"{out_dir}/engagement_hubs")
-    write_output(statistics.cost_distribution(strict), f"{out_dir}/cost_distribution")
+    write_outputs({
+        "describe_numeric": statistics.describe_strict(strict),
+        "votes_skewness": statistics.votes_skewness(strict),
+        "booking_rating_welch_test": statistics.booking_rating_welch_test(strict),
+        "model_feature_correlations": statistics.model_feature_correlations(strict),
+        "engagement_hubs": reports.engagement_hubs(strict),
+        "cost_distribution": statistics.cost_distribution(strict),
+    }, out_dir)
     board, best, test = model_selection(strict, f"{out_dir}/model")
     if best is not None:
         write_output(models.feature_importances(best, spark=spark), f"{out_dir}/feature_importances")
