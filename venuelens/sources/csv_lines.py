@@ -40,11 +40,19 @@ PARSED_SCHEMA = ", ".join(
     + [f"{c} {'int' if c == 'votes' else 'string'}" for c in SOURCE_COLUMNS])
 
 
-def first_deliveries(lines: DataFrame) -> DataFrame:
-    """Lines of the earliest delivery of every file name, each line once."""
+def first_deliveries(lines: DataFrame, chunk: int = LINE_CHUNK) -> DataFrame:
+    """Lines of the earliest delivery of every file name, each line once.
+
+    The rows are hash-partitioned by file and line chunk, the layout the
+    record numbering needs next, so removing repeated lines and scanning the
+    chunks share one shuffle.  The per-file earliest arrival is one row per
+    file and joins without moving the lines.
+    """
     firsts = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-    return (lines.join(firsts, ["file_name", "arrived_at"], "left_semi")
-            .dropDuplicates(["file_name", "line_no"]))
+    chunked = (lines.join(firsts, ["file_name", "arrived_at"], "left_semi")
+               .withColumn("_chunk", F.floor((F.col("line_no") - 1) / chunk)))
+    return (chunked.repartition("file_name", "_chunk")
+            .dropDuplicates(["file_name", "_chunk", "line_no"]))
 
 
 def _quote_count(line: Column) -> Column:
@@ -54,8 +62,9 @@ def _quote_count(line: Column) -> Column:
 def number_records(lines: DataFrame, chunk: int = LINE_CHUNK) -> DataFrame:
     """Tag every line with the 0-based number of the record it belongs to
     (the header is record 0)."""
-    lines = (lines.select("file_name", "line_no", "line")
-             .withColumn("_chunk", F.floor((F.col("line_no") - 1) / chunk))
+    if "_chunk" not in lines.columns:
+        lines = lines.withColumn("_chunk", F.floor((F.col("line_no") - 1) / chunk))
+    lines = (lines.select("file_name", "line_no", "line", "_chunk")
              .withColumn("_q", _quote_count(F.col("line"))))
     in_chunk = Window.partitionBy("file_name", "_chunk").orderBy("line_no")
     before_in_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
