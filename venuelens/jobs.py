@@ -107,6 +107,14 @@ def pricing_economics(spark, tables_dir):
     return dashboard.pricing_economics(_faceted(spark, tables_dir))
 
 
+def overview_top_localities(spark, tables_dir):
+    return dashboard.top_localities(_faceted(spark, tables_dir))
+
+
+def bayesian_rankings(spark, tables_dir):
+    return dashboard.bayesian_rankings(_faceted(spark, tables_dir))
+
+
 # The explorer's facets for this report: delivering, mid-range or premium,
 # rated at least 3.5.
 EXPLORER_FACETS = dashboard.Facets(online="Yes", tiers=("Mid-Range", "Premium"), min_rating=3.5)

@@ -186,3 +186,71 @@ def row_positions(df: DataFrame, order: Sequence, name: str = "position") -> Dat
     return (tagged.join(F.broadcast(offsets), "_part")
             .withColumn(name, F.col("_offset") + F.col("_idx") + 1)
             .drop("_part", "_idx", "_offset"))
+
+
+def project(df: DataFrame, cols: Sequence[str], labels: Sequence[str] | None = None) -> DataFrame:
+    """Select ``cols``, optionally relabelled."""
+    labels = labels or cols
+    return df.select(*[F.col(c).alias(label) for c, label in zip(cols, labels)])
+
+
+def fill_defaults(df: DataFrame, defaults: dict, strip_text: bool = False) -> DataFrame:
+    """Fill nulls with constants; a column the frame lacks is created with its
+    constant.  With ``strip_text`` the filled text is trimmed."""
+    out = df
+    for c, value in defaults.items():
+        filled = F.coalesce(F.col(c), F.lit(value)) if c in df.columns else F.lit(value)
+        if strip_text and isinstance(value, str):
+            filled = F.regexp_replace(filled, r"^\s+|\s+$", "")
+        out = out.withColumn(c, filled)
+    return out
+
+
+def impute(df: DataFrame, methods: dict[str, str], fallback: dict | None = None) -> DataFrame:
+    """Fill nulls of each column with its whole-column ``'median'`` (exact,
+    interpolated) or ``'mean'``; ``fallback`` gives the fill for a column
+    with no values.  All statistics come from one aggregate."""
+    fallback = fallback or {}
+    stats = []
+    for c, method in methods.items():
+        stat = F.median(c) if method == "median" else F.avg(c)
+        if c in fallback:
+            stat = F.coalesce(stat, F.lit(fallback[c]))
+        stats.append(stat.alias(f"_fill_{c}"))
+    filled = with_global_stats(df, *stats)
+    for c in methods:
+        filled = filled.withColumn(c, F.coalesce(F.col(c), F.col(f"_fill_{c}")))
+    return filled.drop(*[f"_fill_{c}" for c in methods])
+
+
+def group_summary(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
+                  having: Column | None = None, keep_null_keys: bool = True) -> DataFrame:
+    """Named aggregates per group, with an optional filter on the groups.
+    ``keep_null_keys=False`` leaves out rows whose key is null, as a
+    data-frame group-by does."""
+    rows = df
+    if not keep_null_keys:
+        for k in keys:
+            rows = rows.where(F.col(k).isNotNull())
+    out = rows.groupBy(*keys).agg(*aggs)
+    return out.where(having) if having is not None else out
+
+
+def pivot_mean(df: DataFrame, index: str, column: str, value: str, values: Sequence[str],
+               digits: int | None = 2) -> DataFrame:
+    """Mean of ``value`` per ``index`` row and ``column`` cell, for the given
+    column ``values`` (listing them saves the job that would find them).
+    Missing cells are null; rows with a null index are left out."""
+    mean = F.avg(value)
+    if digits is not None:
+        mean = F.rint(mean * (10.0 ** digits)) / (10.0 ** digits)
+    return (df.where(F.col(index).isNotNull()).groupBy(index).pivot(column, list(values))
+            .agg(mean).orderBy(index))
+
+
+def distinct_values(df: DataFrame, c: str, exclude: Sequence[str] = ()) -> DataFrame:
+    """The sorted distinct non-null values of ``c``, minus ``exclude``."""
+    rows = df.where(F.col(c).isNotNull())
+    if exclude:
+        rows = rows.where(~F.col(c).isin(list(exclude)))
+    return rows.select(c).distinct().orderBy(c)

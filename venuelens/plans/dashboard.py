@@ -111,6 +111,33 @@ def pricing_economics(rows: DataFrame) -> DataFrame:
             .orderBy("price_tier"))
 
 
+# Labels of the ranking table.
+RANKING_LABELS = [
+    ("name", "Establishment"), ("location", "Locality"), ("clean_rate", "Raw Rating"),
+    ("votes", "Reviews"), ("weighted_score", "Bayesian Index"), ("clean_cost", "Cost (2 Pax)"),
+    ("cuisines", "Cuisines"),
+]
+
+
+def bayesian_rankings(rows: DataFrame, k: int = 30) -> DataFrame:
+    """The ``k`` listings with the highest Bayesian weighted score (ties to
+    the smaller listing id), numbers rounded to two places after ranking."""
+    scored = rows.where(F.col("weighted_score").isNotNull())
+    top = top_k(scored, [F.desc("weighted_score"), F.asc("listing_id")], k)
+    ranked = row_number_small(top, [F.desc("weighted_score"), F.asc("listing_id")], "rank_no")
+    rounded = {"clean_rate", "weighted_score", "clean_cost"}
+    return ranked.select(
+        F.col("rank_no").cast("int").alias("rank_no"), "listing_id",
+        *[(round_half_even(c, 2) if c in rounded else F.col(c)).alias(label)
+          for c, label in RANKING_LABELS]).orderBy("rank_no")
+
+
+def row_number_small(df: DataFrame, order, name: str) -> DataFrame:
+    """Number the rows of an already-cut small table (a top-k result) in
+    ``order``; the table is bounded by its cut, so one task numbers it."""
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
 def explore_listings(df: DataFrame, facets: Facets, page_size: int = PAGE_SIZE) -> DataFrame:
     """The whole faceted table in the grid's labels, sorted by votes (most
     first, then listing id) and numbered into pages."""

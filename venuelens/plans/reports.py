@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from venuelens.functions import round_half_even, strip
 from venuelens.functions.bands import PRICE_TIER_LABELS
-from venuelens.operators.relational import keep_top_groups, share_of_total, top_k, value_counts
+from venuelens.operators.relational import (
+    keep_top_groups, pivot_mean, share_of_total, top_k, value_counts)
 
 
 def _votes_total(name: str = "total_votes"):
@@ -49,11 +50,8 @@ def service_tier_pivot(segment: DataFrame) -> DataFrame:
     """Mean rating per service category (rows) and price tier (columns), to
     two places; a missing cell is null.  The tier list is fixed, so the
     pivot needs no extra job to find its columns."""
-    tiers = list(PRICE_TIER_LABELS["segment"])
-    return (segment.where(F.col("listed_in_type").isNotNull())
-            .groupBy("listed_in_type").pivot("price_tier", tiers)
-            .agg(round_half_even(F.avg("clean_rate"), 2))
-            .orderBy("listed_in_type"))
+    return pivot_mean(segment, "listed_in_type", "price_tier", "clean_rate",
+                      PRICE_TIER_LABELS["segment"], 2)
 
 
 def tier_by_delivery(segment: DataFrame) -> DataFrame:
