@@ -59,9 +59,22 @@ def value_counts(df: DataFrame, key: str, count_name: str = "count", k: int | No
     return top_k(counts, [F.desc(count_name), F.asc_nulls_last(key)], k)
 
 
-def keep_top_groups(df: DataFrame, key: str, k: int = 10) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder and return a frame that
+    reads it back, so a plan that uses it twice does not compute it twice.
+    Spark does not reuse a shared sub-plan whose branches were pruned or
+    filtered differently, so this is explicit."""
+    from venuelens.session import checkpoint_dir
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def keep_top_groups(df: DataFrame, key: str, k: int = 10, once: bool = True) -> DataFrame:
     """Rows whose ``key`` is among the ``k`` most frequent (ties to the
-    smaller key).  The key list has ``k`` rows, so it is broadcast."""
+    smaller key).  The key list has ``k`` rows, so it is broadcast.  With
+    ``once`` the input is materialised first, since it is read twice."""
+    if once:
+        df = materialize(df)
     top = value_counts(df, key, "_n", k).select(key)
     return df.join(F.broadcast(top), key, "left_semi")
 
@@ -116,8 +129,10 @@ def running_total_desc(df: DataFrame, value: str, name: str, buckets: int = 64)
     range); each range is summed by its own task, and the per-range totals -
     at most ``buckets`` rows - are accumulated and broadcast back.  The
     bucketing is a deterministic function of the data, so recomputing a lost
-    partition gives the same assignment.
+    partition gives the same assignment.  The input - usually one row per
+    group - is materialised once because the plan reads it four times.
     """
+    df = materialize(df)
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(F.col(value), probs, 10000).alias("_bounds"))
     ranged = (df.crossJoin(F.broadcast(bounds))
