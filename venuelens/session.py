@@ -63,8 +63,11 @@ def job_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """Folder for the outputs of jobs over one input folder.
 
     Outputs of different input folders never mix: the folder name carries a
-    digest of the input path.
+    digest of the input path.  The package version is part of the path, so a
+    new storage layout never reads an older one's files.
     """
+    from venuelens import __version__
+
     location = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
     tag = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
-    return "/".join([checkpoint_dir(spark), "venuelens", tag, *parts])
+    return "/".join([checkpoint_dir(spark), "venuelens", __version__, tag, *parts])
