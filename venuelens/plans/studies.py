@@ -21,14 +21,25 @@ def write_output(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_outputs(outputs: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> None:
-    """Write several small outputs concurrently: each write is its own Spark
-    job, and running them from a few threads keeps every core busy while
-    one job waits on its final stage."""
+def write_outputs(outputs: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> dict[str, int]:
+    """Write several small outputs concurrently and return their row counts.
+
+    Each write is its own Spark job; running them from a few threads keeps
+    every core busy while one job waits on its final stage.  The row count
+    is observed while writing, so no output is read back to count it.
+    """
     from concurrent.futures import ThreadPoolExecutor
 
+    from pyspark.sql import Observation
+
+    def write(item):
+        name, df = item
+        seen = Observation(f"rows_{name}")
+        write_output(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{out_dir}/{name}")
+        return name, int(seen.get["rows"])
+
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        list(pool.map(lambda item: write_output(item[1], f"{out_dir}/{item[0]}"), outputs.items()))
+        return dict(pool.map(write, outputs.items()))
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
@@ -95,19 +106,9 @@ def sql_analytics_run(table: DataFrame, out_dir: str) -> DataFrame:
     """Run the twenty business queries over a loaded listings table, store
     each result under its name and report the stored row counts."""
     spark = table.sparkSession
-    write_outputs({name: query(table) for name, query in business.BUSINESS_QUERIES.items()},
-                  out_dir)
-    counts = [spark.read.parquet(f"{out_dir}/{name}").select(F.lit(name).alias("query_name"),
-                                                             F.lit(1).alias("_one"))
-              for name in business.BUSINESS_QUERIES]
-    union = counts[0]
-    for part in counts[1:]:
-        union = union.unionByName(part)
-    totals = union.groupBy("query_name").agg(F.count("_one").alias("result_rows"))
-    names = spark.createDataFrame([(n,) for n in business.BUSINESS_QUERIES], "query_name string")
-    return (names.join(totals, "query_name", "left")
-            .select("query_name", F.coalesce("result_rows", F.lit(0)).cast("long").alias("result_rows"))
-            .orderBy("query_name"))
+    counts = write_outputs({name: query(table) for name, query in business.BUSINESS_QUERIES.items()},
+                           out_dir)
+    return spark.createDataFrame(sorted(counts.items()), "query_name string, result_rows long")
 
 
 def model_selection(strict: DataFrame, model_dir: str):
