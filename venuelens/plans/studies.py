@@ -147,15 +147,20 @@ def capstone_model_run(spark: SparkSession, sources: list[Source], out_dir: str)
         raise ValueError("the cleaned modelling table has no votes column")
     if strict.isEmpty():
         raise ValueError("the cleaned modelling table is empty; nothing to model")
-    write_outputs({
+    descriptive = {
         "describe_numeric": statistics.describe_strict(strict),
         "votes_skewness": statistics.votes_skewness(strict),
         "booking_rating_welch_test": statistics.booking_rating_welch_test(strict),
         "model_feature_correlations": statistics.model_feature_correlations(strict),
         "engagement_hubs": reports.engagement_hubs(strict),
         "cost_distribution": statistics.cost_distribution(strict),
-    }, out_dir)
-    board, best, test = model_selection(strict, f"{out_dir}/model")
+    }
+    # The descriptive outputs are small jobs; they run while the models fit.
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        pending = pool.submit(write_outputs, descriptive, out_dir)
+        board, best, test = model_selection(strict, f"{out_dir}/model")
+        pending.result()
     if best is not None:
         write_output(models.feature_importances(best, spark=spark), f"{out_dir}/feature_importances")
         resid = _store(models.residuals(best, test), f"{out_dir}/residual_diagnostics")
