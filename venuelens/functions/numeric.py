@@ -13,7 +13,7 @@ def _col(c) -> Column:
 def round_half_even(c, digits: int = 2) -> Column:
     """Round a double half to even on its scaled value: ``rint(x*10^d)/10^d``.
 
-    This is the rounding of NumPy and pandas, which the notebook reports use.
+    This is the rounding of NumPy and pandas, which the study reports use.
     """
     scale = 10.0 ** digits
     return F.rint(_col(c) * scale) / scale

@@ -221,7 +221,7 @@ def read_first_available_source(spark, tables_dir):
     return read_first_available(spark, _sources(tables_dir))
 
 
-# Notebook reports -----------------------------------------------------------
+# Study reports --------------------------------------------------------------
 
 def service_kpis(spark, tables_dir):
     return reports.service_kpis(clean_eda(spark, tables_dir))

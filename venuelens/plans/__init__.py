@@ -1,2 +1,2 @@
 """Composed plans over listings: cleaning profiles, business queries,
-notebook reports, dashboard views, BI measures and end-to-end studies."""
+study reports, dashboard views, BI measures and end-to-end studies."""

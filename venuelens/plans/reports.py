@@ -1,4 +1,4 @@
-"""The notebook reports over the exploratory, segmentation, market and strict
+"""The study reports over the exploratory, segmentation, market and strict
 profiles.  Each takes the cleaned profile rows and returns one small table."""
 
 from __future__ import annotations
