@@ -48,8 +48,20 @@ def first_deliveries(lines: DataFrame, chunk: int = LINE_CHUNK) -> DataFrame:
     chunks share one shuffle.  The per-file earliest arrival is one row per
     file and joins without moving the lines.
     """
-    firsts = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-    chunked = (lines.join(firsts, ["file_name", "arrived_at"], "left_semi")
+    firsts = earliest_deliveries(lines)
+    return lines_of(lines, firsts, chunk)
+
+
+def earliest_deliveries(lines: DataFrame) -> DataFrame:
+    """One row per file name: its earliest arrival."""
+    return lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+
+
+def lines_of(lines: DataFrame, deliveries: DataFrame, chunk: int = LINE_CHUNK) -> DataFrame:
+    """The lines of the given ``(file_name, arrived_at)`` deliveries, each
+    line once, hash-partitioned by file and line chunk."""
+    chunked = (lines.join(deliveries.select("file_name", "arrived_at"),
+                          ["file_name", "arrived_at"], "left_semi")
                .withColumn("_chunk", F.floor((F.col("line_no") - 1) / chunk)))
     return (chunked.repartition("file_name", "_chunk")
             .dropDuplicates(["file_name", "_chunk", "line_no"]))
