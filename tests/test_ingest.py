@@ -103,7 +103,24 @@ def test_rerun_and_redelivery_add_nothing(spark, sf001, tmp_path):
     later = lines.withColumn("arrived_at", lines["arrived_at"] + F.expr("INTERVAL 1 DAY"))
     assert ingest.ingest_lines(spark, later, target) == 0
     assert ingest.loaded_listings(spark, target).count() == first
-    assert ingest.quarantine(spark, target).count() >= 0
+    report = jobs.ingest_quality_report(spark, sf001).agg(F.sum("quarantined")).first()[0]
+    assert ingest.quarantine(spark, target).count() == report
+
+
+def test_stopped_batch_is_ignored_and_redone(spark, sf001, tmp_path):
+    lines = spark.read.parquet(f"{sf001}/listing_files.parquet")
+    target = str(tmp_path / "store")
+
+    def stop(batch_dir, rows):
+        raise RuntimeError("stopped after writing records, before registering")
+
+    with pytest.raises(RuntimeError):
+        ingest.ingest_lines(spark, lines, target, on_batch=stop)
+    # The written but unregistered batch is invisible, and the next run loads
+    # every file once.
+    assert ingest.loaded_listings(spark, target).count() == 0
+    assert ingest.ingest_lines(spark, lines, target) == 1
+    assert ingest.loaded_listings(spark, target).count() == jobs.ingest_listing_files(spark, sf001).count()
 
 
 def test_record_spanning_chunks(spark):

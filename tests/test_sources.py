@@ -35,8 +35,12 @@ def test_load_table_replaces_content(spark, sf001, tmp_path):
     again = load_table(raw, path, batch_rows=300)
     assert first == again.count() == raw.count()
     assert again.exceptAll(raw.select(*LISTING_COLUMNS)).count() == 0
-    files = [p for p in (tmp_path / "listings_table").iterdir() if p.name.endswith(".parquet")]
+    versions = sorted((tmp_path / "listings_table").iterdir())
+    assert len(versions) == 2
+    files = [p for p in versions[-1].iterdir() if p.name.endswith(".parquet")]
     assert len(files) >= raw.count() // 300
+    from venuelens.sources.io import read_loaded_table
+    assert read_loaded_table(spark, path).count() == raw.count()
 
 
 def test_export_round_trip(spark, tmp_path):
@@ -51,8 +55,7 @@ def test_export_round_trip(spark, tmp_path):
     from venuelens.plans.cleaning import clean_dashboard
     dash = clean_dashboard(raw.withColumn("dish_liked", raw["name"]))
     path = str(tmp_path / "export")
-    dashboard.export_filtered_listings(dash, path)
-    back = dashboard.read_export(spark, path)
+    back = dashboard.read_export(spark, dashboard.export_filtered_listings(dash, path))
     expected = dashboard.grid_columns(dashboard.facet_filter(dash))
     assert back.count() == expected.count() == 2
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0

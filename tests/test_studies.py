@@ -6,6 +6,7 @@ from __future__ import annotations
 from tests.compare import assert_same_rows
 from venuelens import jobs
 from venuelens.plans import business, studies
+from venuelens.sources.store import read_current
 from venuelens.sources.tables import read_table
 
 
@@ -20,18 +21,18 @@ def test_report_runs(spark, sf001, tmp_path):
     out = str(tmp_path / "eda")
     eda = studies.eda_report_run(raw, out)
     assert same(eda, jobs.clean_eda(spark, sf001))
-    assert same(spark.read.parquet(f"{out}/service_kpis"), jobs.service_kpis(spark, sf001))
-    assert same(spark.read.parquet(f"{out}/top_locations"), jobs.top_locations(spark, sf001))
-    assert spark.read.parquet(f"{out}/cleaning_audit").count() == 1
+    assert same(read_current(spark, f"{out}/service_kpis"), jobs.service_kpis(spark, sf001))
+    assert same(read_current(spark, f"{out}/top_locations"), jobs.top_locations(spark, sf001))
+    assert read_current(spark, f"{out}/cleaning_audit").count() == 1
     # A rerun replaces every output with identical content.
     studies.eda_report_run(raw, out)
-    assert same(spark.read.parquet(f"{out}/sample_plot_points"), jobs.sample_plot_points(spark, sf001))
+    assert same(read_current(spark, f"{out}/sample_plot_points"), jobs.sample_plot_points(spark, sf001))
 
     out = str(tmp_path / "market")
     market = studies.market_report_run(raw, out)
     assert same(market, jobs.clean_market(spark, sf001))
     for name in studies.MARKET_VIEWS:
-        assert same(spark.read.parquet(f"{out}/{name}"), getattr(jobs, name)(spark, sf001)), name
+        assert same(read_current(spark, f"{out}/{name}"), getattr(jobs, name)(spark, sf001)), name
 
 
 def test_sql_analytics_counts(spark, sf001, tmp_path):

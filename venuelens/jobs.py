@@ -18,7 +18,7 @@ from venuelens.plans.listings import cleaning_audit as _cleaning_audit
 from venuelens.plans.listings import parse_listing_fields as _parse_listing_fields
 from venuelens.session import job_dir
 from venuelens.sources import csv_lines, ingest
-from venuelens.sources.io import Source, load_table, path_exists, read_first_available
+from venuelens.sources.io import Source, load_table, read_first_available
 from venuelens.sources.tables import read_table, table_path
 
 
@@ -140,8 +140,8 @@ def bi_measures_by_location(spark, tables_dir):
 
 def export_filtered_listings(spark, tables_dir):
     path = job_dir(spark, tables_dir, "exports", "filtered_listings")
-    dashboard.export_filtered_listings(_dash(spark, tables_dir), path)
-    return dashboard.read_export(spark, path)
+    written = dashboard.export_filtered_listings(_dash(spark, tables_dir), path)
+    return dashboard.read_export(spark, written)
 
 
 def facet_domains(spark, tables_dir):
@@ -379,12 +379,9 @@ def select_best_model(spark, tables_dir):
 def _winner(spark, tables_dir):
     """The saved winner of the model comparison, fitted first if absent."""
     model_dir = _selection_dir(spark, tables_dir)
-    if not path_exists(spark, f"{model_dir}/leaderboard"):
+    if studies.selection_version(spark, model_dir) is None:
         studies.model_selection(clean_strict(spark, tables_dir), model_dir)
-    board = studies.read_leaderboard(spark, model_dir)
-    if not path_exists(spark, f"{model_dir}/best"):
-        return board, None
-    return board, models.load_model(spark, f"{model_dir}/best")
+    return studies.load_selection(spark, model_dir)
 
 
 def feature_importances(spark, tables_dir):
@@ -424,9 +421,11 @@ def train_deployed_model(spark, tables_dir):
 
 def predict_votes(spark, tables_dir):
     path = _deployed_path(spark, tables_dir)
-    if not path_exists(spark, path):
+    try:
+        model = models.load_model(spark, path)
+    except models.ModelArtifactMissing:
         train_deployed_model(spark, tables_dir)
-    model = models.load_model(spark, path)
+        model = models.load_model(spark, path)
     return models.predict_votes(model, read_table(spark, tables_dir, "scoring_scenarios"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelens.functions import round_half_even, strip
+from venuelens.sources.store import publish
 from venuelens.operators.relational import (
     argmax_key, conditional_pct, first_per_key, row_positions, top_k, value_counts)
 
@@ -169,18 +170,16 @@ def most_listed_names(rows: DataFrame, k: int = 4) -> DataFrame:
     return value_counts(rows, "name", "_n", k).select("name")
 
 
-def export_filtered_listings(df: DataFrame, path: str, facets: Facets = DEFAULT_FACETS) -> None:
-    """Write every faceted row as a headered UTF-8 CSV folder at ``path``.
+def export_filtered_listings(df: DataFrame, path: str, facets: Facets = DEFAULT_FACETS) -> str:
+    """Write every faceted row as a headered UTF-8 CSV folder, published as a
+    new version under ``path``; return the folder written.
 
     Values are written unchanged: white space is kept, fields with commas,
     quotes or line breaks are quoted.
     """
     rows = grid_columns(facet_filter(df, facets))
-    (rows.write.mode("overwrite")
-     .option("header", True).option("encoding", "UTF-8")
-     .option("quote", '"').option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    return publish(rows, path, "csv", header=True, encoding="UTF-8", quote='"', escape='"',
+                   ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 EXPORT_SCHEMA = ("Restaurant string, Locality string, Rating double, Votes long, Cost double, "

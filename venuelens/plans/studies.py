@@ -1,8 +1,9 @@
 """End-to-end studies: each cleans once, stores the cleaned table, derives
 its views from the stored table and writes every output under one folder.
 
-Every output is written with ``overwrite``, so a rerun over the same input
-replaces each output with identical content.
+Every output is published as a new version (``sources.store``); readers take
+the newest complete version, so a rerun over the same input replaces each
+output with identical content without deleting anything.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from venuelens.ml import features, models
 from venuelens.plans import business, cleaning, reports, statistics
 from venuelens.plans.listings import cleaning_audit
 from venuelens.sources.io import Source, read_first_available
+from venuelens.sources.store import current_version, exists, publish, version_path
 
 
-def write_output(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def write_output(df: DataFrame, path: str) -> str:
+    """Publish ``df`` as a new version of the output at ``path``."""
+    return publish(df, path)
 
 
 def write_outputs(outputs: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> dict[str, int]:
@@ -43,8 +46,7 @@ def write_outputs(outputs: dict[str, DataFrame], out_dir: str, parallel: int = 4
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
-    write_output(df, path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(write_output(df, path))
 
 
 def _audit_row(raw: DataFrame, profile: str) -> DataFrame:
@@ -120,22 +122,34 @@ def model_selection(strict: DataFrame, model_dir: str):
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     board, best, _ = models.select_best(train, test)
-    write_output(board, f"{model_dir}/leaderboard")
+    # One version folder per comparison: the winner first, the leaderboard
+    # last, so a complete leaderboard marks a complete version.
+    version = version_path(model_dir)
     if best is not None:
-        models.save_model(best, f"{model_dir}/best")
+        best.write().save(f"{version}/best")
+    board.write.mode("errorifexists").parquet(f"{version}/leaderboard")
     split.unpersist()
     return read_leaderboard(spark, model_dir), best, test
 
 
+def selection_version(spark: SparkSession, model_dir: str) -> str | None:
+    return current_version(spark, model_dir, "leaderboard/_SUCCESS")
+
+
 def read_leaderboard(spark: SparkSession, model_dir: str) -> DataFrame:
-    """The stored leaderboard in candidate order."""
+    """The newest stored leaderboard, in candidate order."""
+    version = selection_version(spark, model_dir)
     order = F.array_position(F.array(*[F.lit(n) for n in models.CANDIDATES]), F.col("model_name"))
-    return spark.read.parquet(f"{model_dir}/leaderboard").orderBy(order)
+    return spark.read.parquet(f"{version}/leaderboard").orderBy(order)
 
 
-def load_selection(spark: SparkSession, model_dir: str) -> tuple[DataFrame, PipelineModel]:
+def load_selection(spark: SparkSession, model_dir: str) -> tuple[DataFrame, PipelineModel | None]:
+    """The newest leaderboard and its winner (None when no model won)."""
+    version = selection_version(spark, model_dir)
     board = read_leaderboard(spark, model_dir)
-    return board, models.load_model(spark, f"{model_dir}/best")
+    if not exists(spark, f"{version}/best"):
+        return board, None
+    return board, PipelineModel.load(f"{version}/best")
 
 
 def capstone_model_run(spark: SparkSession, sources: list[Source], out_dir: str) -> DataFrame:

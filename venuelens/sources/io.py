@@ -139,17 +139,22 @@ def read_first_available(spark: SparkSession, sources: Sequence[Source]) -> Data
 
 
 def load_table(df: DataFrame, path: str, batch_rows: int = LOAD_BATCH_ROWS) -> DataFrame:
-    """Drop and recreate the listings table at ``path`` with the fixed schema
-    and load every row, at most ``batch_rows`` rows per written file.
+    """Recreate the listings table at ``path`` with the fixed schema and load
+    every row, at most ``batch_rows`` rows per written file.
 
-    The write replaces the folder as one job, so a rerun leaves the same
+    Each load is a new complete version of the table (``sources.store``);
+    the table's content is its newest version, so a rerun leaves the same
     content and never doubles rows.  Returns the table as stored.
     """
-    spark = df.sparkSession
-    (conform_listings(df).write.mode("overwrite")
-     .option("maxRecordsPerFile", batch_rows)
-     .parquet(path))
-    return spark.read.schema(LISTING_SCHEMA).parquet(path)
+    from venuelens.sources.store import publish
+    version = publish(conform_listings(df), path, "parquet", maxRecordsPerFile=batch_rows)
+    return df.sparkSession.read.schema(LISTING_SCHEMA).parquet(version)
+
+
+def read_loaded_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table written by ``load_table``."""
+    from venuelens.sources.store import read_current
+    return read_current(spark, path, LISTING_SCHEMA)
 
 
 def load_table_jdbc(df: DataFrame, url: str, table: str, batch_rows: int = LOAD_BATCH_ROWS,
