@@ -158,15 +158,19 @@ def read_loaded_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_table_jdbc(df: DataFrame, url: str, table: str, batch_rows: int = LOAD_BATCH_ROWS,
-                    **options) -> None:
-    """Recreate ``table`` in a database with the fixed column types and
-    insert every row in batches of ``batch_rows``."""
-    types = ", ".join(["listing_id BIGINT"] + [
-        f"{c} {'INT' if c == 'votes' else 'VARCHAR(32000)'}" for c in SOURCE_COLUMNS])
+                    column_types: str | None = None, **options) -> None:
+    """Recreate ``table`` in a database with the listing schema and insert
+    every row in batches of ``batch_rows``.
+
+    The table is dropped and created again, then filled.  Column types come
+    from the database's Spark dialect (64-bit id, integer votes, its text
+    type for the rest) unless ``column_types`` names them.
+    """
     writer = (conform_listings(df).write.format("jdbc").mode("overwrite")
               .option("url", url).option("dbtable", table)
-              .option("batchsize", batch_rows).option("truncate", False)
-              .option("createTableColumnTypes", types))
+              .option("batchsize", batch_rows).option("truncate", False))
+    if column_types:
+        writer = writer.option("createTableColumnTypes", column_types)
     for key, value in options.items():
         writer = writer.option(key, value)
     writer.save()
