@@ -20,3 +20,15 @@ def test_jdbc_round_trip(spark):
     assert back.columns == LISTING_COLUMNS
     got = sorted(tuple(r) for r in back.select("listing_id", "name", "rate", "votes").collect())
     assert got == sorted(rows)
+
+
+def test_jdbc_source_as_fallback(spark, tmp_path):
+    from venuelens.sources.io import Source, read_first_available
+    url = "jdbc:derby:memory:venuelens_fallback;create=true"
+    options = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    df = conform_listings(spark.createDataFrame([(7, "Only")], "listing_id long, name string"))
+    load_table_jdbc(df, url, "FALLBACK", **options)
+    got = read_first_available(spark, [
+        Source("table", str(tmp_path / "missing")),
+        Source("jdbc", url, {"dbtable": "FALLBACK", **options})])
+    assert [(r["listing_id"], r["name"]) for r in got.collect()] == [(7, "Only")]
