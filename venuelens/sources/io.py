@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from venuelens.sources.csv_lines import NULL_TOKENS, accepted_records, parse_listing_lines
-from venuelens.sources.schema import LISTING_COLUMNS, LISTING_SCHEMA, SOURCE_COLUMNS, conform_listings
+from venuelens.sources.schema import LISTING_COLUMNS, LISTING_SCHEMA, conform_listings
 
 LOAD_BATCH_ROWS = 50_000
 
