@@ -44,18 +44,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     long lineage with ``DataFrame.checkpoint()`` into it.  When the session
     names none, a folder inside ``spark.sql.warehouse.dir`` is used.
     """
+    context = spark.sparkContext
+    named = context._jsc.sc().getCheckpointDir()
     value = spark.conf.get("spark.checkpoint.dir", None)
+    if not value and named.isDefined():
+        return named.get().rstrip("/")
     if not value:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        value = jdir.get() if jdir.isDefined() else None
-    if not value:
-        # No checkpoint folder named: fall back to a folder inside the
-        # session's warehouse, which clusters place on shared storage.
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         value = f"{warehouse}/_venuelens_work"
-        spark.conf.set("spark.checkpoint.dir", value)
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(value)
+    if named.isEmpty():
+        context.setCheckpointDir(value)
     return value.rstrip("/")
 
 
