@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import sys
+import types
 import uuid
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,3 +38,16 @@ def word_count(text: Column) -> Column:
 def text_bytes(text: Column) -> Column:
     """UTF-8 length of the text; null text has none."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+
+
+def per_worker(key: object, make: Callable[[], Any]) -> Any:
+    """The object that ``make`` gives, made once per Python worker.
+
+    Functions reach a worker anew with every task, so what is to outlast a task
+    (a loaded tokenizer and the words it has seen) hangs on a module there."""
+    name = "_corpus_worker_state"
+    state = vars(sys.modules.setdefault(name, types.ModuleType(name))).setdefault("kept", {})
+    if key not in state:
+        state.clear()
+        state[key] = make()
+    return state[key]

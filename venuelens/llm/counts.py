@@ -27,6 +27,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venuelens.llm.common import per_worker
+
 PIECES = "piece_bpe_32k.model"
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
@@ -88,12 +90,12 @@ class PieceCounter:
         spaced = pc.replace_substring_regex(spaced, "^ ", "")
         words = pc.split_pattern(spaced, " ")
         coded = words.flatten().dictionary_encode()
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
         known, each = self.known, []
         for word in coded.dictionary.to_pylist():
             if (n := known.get(word)) is None:
-                n = known[word] = self.count(SPACE + word)
+                n = self.count(SPACE + word)
+                if len(known) < CACHED_WORDS:  # words met early are mostly the frequent ones
+                    known[word] = n
             each.append(n)
         sums = np.concatenate([[0], np.cumsum(np.array(each, np.int64)[coded.indices.to_numpy()])])
         ends = np.cumsum(pc.list_value_length(words).to_numpy())
@@ -104,7 +106,7 @@ class PieceCounter:
 def token_count(text: Column, pieces: list[tuple[str, float]]) -> Column:
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = PieceCounter(pieces)
+        counter = per_worker(hash(tuple(pieces)), lambda: PieceCounter(pieces))
         for texts in batches:
             rows = pa.array(texts, pa.string(), from_pandas=True)
             parts = [counter.count_all(rows.slice(at, 1000)) for at in range(0, len(rows), 1000)]

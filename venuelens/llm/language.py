@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from venuelens.llm.common import per_worker
+
 UNDETERMINED = "und"
 BLOCK = 2048
 LEVEL = 3
@@ -95,7 +97,8 @@ def language_of(text: Column, model: LanguageModel, min_margin: float = MIN_MARG
 
     @F.pandas_udf("lang string, score double, reliable boolean")
     def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        names, encoders = [name for name, _ in model.dictionaries], _encoders(model)
+        names = [name for name, _ in model.dictionaries]
+        encoders = per_worker(hash(model), lambda: _encoders(model))
         for texts in batches:
             found = [_classify(t, names, encoders) for t in texts]
             out = pd.DataFrame(found, columns=["lang", "score"])
