@@ -66,7 +66,7 @@ def mix_report(docs: DataFrame) -> DataFrame:
     """Per document its words, its source's words and target, and the words
     that the mix takes from it, repeats counted."""
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
-    targets = source_targets(sizes).withColumnRenamed("source", "name")
+    targets = stored(source_targets(sizes), "targets").withColumnRenamed("source", "name")
     return sizes.join(targets, F.col("source").eqNullSafe(F.col("name"))).select(
         "doc_id", "size", "source_size", "target",
         (F.col("size") * copies(F.col("doc_id"), F.col("rate"))).alias("taken"))
@@ -75,7 +75,8 @@ def mix_report(docs: DataFrame) -> DataFrame:
 def mixed(docs: DataFrame) -> DataFrame:
     """The mix itself: documents repeated or left out; columns as they came."""
     sizes = docs.select("source", word_count(F.col("text")).alias("size"))
-    rates = source_targets(sizes).select(F.struct("source", "rate").alias("mix"))
+    # Stored, the table's size is known, so that Spark can tell whether to broadcast it.
+    rates = stored(source_targets(sizes), "targets").select(F.struct("source", "rate").alias("mix"))
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
     times = copies(F.col("doc.doc_id"), F.col("mix.rate"))
     return rows.join(rates, F.col("doc.source").eqNullSafe(F.col("mix.source"))).select(
