@@ -3,6 +3,8 @@ CSV reader written here, plus rerun and re-delivery behaviour."""
 
 from __future__ import annotations
 
+import datetime
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from tests.conftest import data_dir
 from venuelens import jobs
 from venuelens.sources import csv_lines, ingest
 from venuelens.sources.schema import HEADER_RENAMES, SOURCE_COLUMNS
+from venuelens.streaming import listing_stream
 
 NULL_TOKENS = {"", "NA", "N/A", "NULL", "nan", "None"}
 
@@ -133,3 +136,49 @@ def test_record_spanning_chunks(spark):
     assert [r["record_no"] for r in records] == [0, 1, 1, 1, 2]
     assembled = csv_lines.assemble_records(lines).orderBy("record_no").collect()
     assert assembled[1]["text"] == '1,"x\ny\nz",2'
+
+
+def split_delivery(spark):
+    """A made-up file of ten records; a quoted field is open after line 6."""
+    header = "url,address,name,online_order,book_table,rate,votes,phone,location,rest_type,dish_liked," \
+             "cuisines,approx_cost(for two people),reviews_list,menu_item,listed_in(type),listed_in(city)"
+    texts = [f'u{k},"line one\nline two",n{k},Yes,No,4.1/5,{k},1,L{k % 2},r,d,c,300,[],[],t,c' for k in range(10)]
+    lines = "\n".join([header, *texts]).split("\n")
+    at = datetime.datetime(2026, 1, 2)
+    return spark.createDataFrame([("f_20260101.csv", k, line, at) for k, line in enumerate(lines, 1)],
+                                 listing_stream.LINES_SCHEMA)
+
+
+def test_delivery_in_parts_keeps_every_record(spark, tmp_path):
+    lines, target = split_delivery(spark), str(tmp_path / "store")
+    assert ingest.ingest_lines(spark, lines.where("line_no <= 6"), target) == 1
+    assert ingest.ingest_lines(spark, lines.where("line_no > 6"), target) == 2
+    assert ingest.ingest_lines(spark, lines, target) == 0
+    rows = ingest.loaded_listings(spark, target).collect()
+    assert sorted(r.votes for r in rows) == list(range(10))
+    assert ingest.quarantine(spark, target).count() == 0
+
+
+@pytest.mark.parametrize("most", [None, 1])
+def test_stream_of_a_delivery_in_parts(spark, tmp_path, most):
+    lines, landing = split_delivery(spark), str(tmp_path / "landing")
+    for part in ("line_no <= 6", "line_no > 6"):
+        lines.where(part).coalesce(1).write.mode("append").parquet(landing)
+    store = str(tmp_path / "store")
+    listing_stream.start_listing_stream(spark, landing, store, str(tmp_path / "progress"),
+                                        max_files_per_trigger=most).awaitTermination()
+    assert listing_stream.streamed_listings(spark, store).count() == 10
+    votes = {r.location: (r.total_votes, r.records) for r in listing_stream.votes_by_location(spark, store).collect()}
+    assert votes == {"L0": (20, 5), "L1": (25, 5)}
+    measures = listing_stream.overview_measures(spark, store).first()
+    assert (measures.total_restaurants, measures.total_review_votes) == (10, 45)
+
+
+def test_only_files_of_the_present_input_are_returned(spark, tmp_path):
+    lines = split_delivery(spark)
+    other = lines.withColumn("file_name", F.lit("g_20260101.csv"))
+    folder = str(tmp_path / "tables")
+    lines.union(other).write.parquet(f"{folder}/listing_files.parquet")
+    assert jobs.ingest_listing_files(spark, folder).count() == 20
+    lines.write.mode("overwrite").parquet(f"{folder}/listing_files.parquet")
+    assert {r.file_name for r in jobs.ingest_listing_files(spark, folder).collect()} == {"f_20260101.csv"}

@@ -60,14 +60,19 @@ def test_sample_and_split_ignore_partitioning(spark):
     assert abs(share - 0.2) <= 0.005 + 3 * math.sqrt(0.16 / len(s1))
 
 
-def test_value_counts_and_top_groups(spark):
+def test_value_counts(spark):
     df, rows = random_frame(spark)
     counts = relational.value_counts(df, "g", "n", 2).collect()
     expected = pd.Series([r[1] for r in rows if r[1] is not None]).value_counts()
     expected = sorted(expected.items(), key=lambda kv: (-kv[1], kv[0]))[:2]
     assert [(r["g"], r["n"]) for r in counts] == expected
-    kept = relational.keep_top_groups(df, "g", 2).select("g").distinct().collect()
-    assert {r["g"] for r in kept} == {k for k, _ in expected}
+
+
+def test_content_tag_follows_rows_not_their_order(spark):
+    df, _ = random_frame(spark)
+    tag = relational.content_tag(df)
+    assert relational.content_tag(df.repartition(5)) == tag
+    assert relational.content_tag(df.limit(3)) != tag and relational.content_tag(df.union(df)) != tag
 
 
 def test_describe_skew_and_correlation_match_pandas(spark):

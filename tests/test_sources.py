@@ -88,3 +88,12 @@ def test_cleaning_audit_agrees_with_profiles(spark, sf001):
     assert audit["eda"]["duplicates_removed"] == raw.count() - jobs.dedup_listings(spark, sf001).count()
     filled = jobs.clean_training(spark, sf001)
     assert filled.where("clean_rate IS NULL OR clean_cost IS NULL").count() == 0
+
+
+def test_corrupt_file_is_skipped_and_junk_votes_are_missing(spark, tmp_path):
+    # A made-up damaged table and a made-up listing with a votes text that is no number.
+    (tmp_path / "bad.parquet").write_bytes(b"PAR1 not a table PAR1")
+    (tmp_path / "rows.csv").write_text("name,votes\nA,n.a.\nB,12\n")
+    found = read_first_available(spark, [Source("table", str(tmp_path / "bad.parquet")),
+                                            Source("csv", str(tmp_path / "rows.csv"))]).collect()
+    assert sorted((r.name, r.votes) for r in found) == [("A", None), ("B", 12)]

@@ -16,4 +16,4 @@ Layout:
 * ``jobs``       - one ``(spark, tables_dir)`` entry point per query.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -62,8 +62,8 @@ def parse_cost_decimal(cost) -> Column:
 
 
 def coerce_count(c) -> Column:
-    """A count column with null read as 0, as a long."""
-    return F.coalesce(_col(c).cast("long"), F.lit(0).cast("long"))
+    """A count column as a long; null and text that is no plain number are 0."""
+    return F.coalesce(parse_number(_col(c).cast("string"), "long"), F.lit(0).cast("long"))
 
 
 def yes_flag(c) -> Column:

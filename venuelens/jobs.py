@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.ml import features, models
+from venuelens.operators.relational import content_tag
 from venuelens.plans import business, cleaning, dashboard, fundamentals, measures, reports
 from venuelens.plans import statistics, studies
 from venuelens.plans.listings import bayesian_scores as _bayesian_scores
@@ -202,10 +203,12 @@ def high_revenue_records(spark, tables_dir):
 
 def ingest_listing_files(spark, tables_dir):
     """Load every delivered file once into the listings store and return
-    the accepted records loaded so far."""
+    the accepted records of the files delivered here."""
     target = job_dir(spark, tables_dir, "ingest")
-    ingest.ingest_lines(spark, read_table(spark, tables_dir, "listing_files"), target)
-    return ingest.loaded_listings(spark, target)
+    lines = read_table(spark, tables_dir, "listing_files")
+    ingest.ingest_lines(spark, lines, target)
+    return ingest.loaded_listings(spark, target).join(
+        lines.select("file_name").distinct(), "file_name", "left_semi")
 
 
 def ingest_quality_report(spark, tables_dir):
@@ -367,7 +370,10 @@ def fit_gradient_boosting(spark, tables_dir):
 
 
 def _selection_dir(spark, tables_dir):
-    return job_dir(spark, tables_dir, "models", "selection")
+    """Where the comparison over the present listings is stored: other rows
+    have another folder, so a saved winner never answers for them."""
+    return job_dir(spark, tables_dir, "models", "selection",
+                   content_tag(clean_strict(spark, tables_dir)))
 
 
 def select_best_model(spark, tables_dir):
@@ -402,7 +408,8 @@ def residual_histogram(spark, tables_dir):
 
 
 def _deployed_path(spark, tables_dir):
-    return job_dir(spark, tables_dir, "models", "deployed_votes")
+    return job_dir(spark, tables_dir, "models", "deployed_votes",
+                   content_tag(clean_training(spark, tables_dir)))
 
 
 def train_deployed_model(spark, tables_dir):

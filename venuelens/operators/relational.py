@@ -69,14 +69,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def keep_top_groups(df: DataFrame, key: str, k: int = 10, once: bool = True) -> DataFrame:
-    """Rows whose ``key`` is among the ``k`` most frequent (ties to the
-    smaller key).  The key list has ``k`` rows, so it is broadcast.  With
-    ``once`` the input is materialised first, since it is read twice."""
-    if once:
-        df = materialize(df)
-    top = value_counts(df, key, "_n", k).select(key)
-    return df.join(F.broadcast(top), key, "left_semi")
+def content_tag(df: DataFrame) -> str:
+    """A short name for the rows of ``df``, whatever their order: their
+    number and the sum of their hashes."""
+    row_hash = F.xxhash64(*df.columns).cast("decimal(38,0)")
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(row_hash), F.lit(0)).alias("h")).first()
+    return f"{row['n']}_{int(row['h']) % (1 << 64):016x}"
 
 
 def share_of_total(df: DataFrame, keys: Sequence[str], count_name: str, pct_name: str,

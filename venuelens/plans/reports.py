@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from venuelens.functions import round_half_even, strip
 from venuelens.functions.bands import PRICE_TIER_LABELS
 from venuelens.operators.relational import (
-    keep_top_groups, pivot_mean, share_of_total, top_k, value_counts)
+    pivot_mean, share_of_total, top_k, value_counts)
 
 
 def _votes_total(name: str = "total_votes"):
@@ -61,18 +61,24 @@ def tier_by_delivery(segment: DataFrame) -> DataFrame:
             .orderBy("price_tier", "online_order"))
 
 
+def busiest_locations(df: DataFrame, k: int, *measures) -> DataFrame:
+    """The ``k`` localities with most rows (ties to the smaller name) and
+    their measures, from one aggregate."""
+    groups = df.where(F.col("location").isNotNull()).groupBy("location").agg(
+        F.count(F.lit(1)).alias("_rows"), *measures)
+    return top_k(groups, [F.desc("_rows"), F.asc("location")], k).drop("_rows")
+
+
 def top_location_cost(segment: DataFrame, k: int = 10) -> DataFrame:
-    busiest = keep_top_groups(segment, "location", k)
-    return (busiest.groupBy("location").agg(F.avg("clean_cost").alias("avg_cost"))
+    return (busiest_locations(segment, k, F.avg("clean_cost").alias("avg_cost"))
             .orderBy(F.desc("avg_cost"), F.asc("location")))
 
 
 # Market profile -------------------------------------------------------------
 
 def delivery_penetration(market: DataFrame, k: int = 10) -> DataFrame:
-    busiest = keep_top_groups(market, "location", k)
-    return (busiest.groupBy("location")
-            .agg(round_half_even(F.avg("is_online_order") * 100, 1).alias("delivery_rate"))
+    rate = round_half_even(F.avg("is_online_order") * 100, 1).alias("delivery_rate")
+    return (busiest_locations(market, k, rate)
             .orderBy(F.desc("delivery_rate"), F.asc("location")))
 
 
@@ -87,9 +93,8 @@ def business_model_mix(market: DataFrame) -> DataFrame:
 
 
 def density_vs_cost(market: DataFrame, k: int = 10) -> DataFrame:
-    busiest = keep_top_groups(market, "location", k)
-    return (busiest.groupBy("location")
-            .agg(F.count("name").alias("density"), F.avg("clean_cost").alias("avg_cost"))
+    return (busiest_locations(market, k, F.count("name").alias("density"),
+                              F.avg("clean_cost").alias("avg_cost"))
             .orderBy(F.desc("density"), F.asc("location")))
 
 

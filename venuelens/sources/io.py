@@ -13,7 +13,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -122,8 +123,8 @@ def _read_source(spark: SparkSession, source: Source) -> DataFrame:
 def read_first_available(spark: SparkSession, sources: Sequence[Source]) -> DataFrame:
     """Rows of the first source that exists and can be read.
 
-    A missing path or a source Spark cannot resolve is skipped; any other
-    failure propagates.  Later sources are never read.  With no usable
+    A missing path, a corrupt file and a database that does not answer are
+    skipped.  Later sources are never read.  With no usable
     source the result is empty with the full listing schema.
     """
     for source in sources:
@@ -132,7 +133,7 @@ def read_first_available(spark: SparkSession, sources: Sequence[Source]) -> Data
         try:
             df = _read_source(spark, source)
             df.schema  # resolve now, so an unreadable source is skipped here
-        except AnalysisException:
+        except (PySparkException, Py4JJavaError):
             continue
         return df.select(*LISTING_COLUMNS)
     return empty_listings(spark)

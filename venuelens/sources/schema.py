@@ -54,7 +54,8 @@ def conform_listings(df: DataFrame) -> DataFrame:
     cols = []
     for field in LISTING_SCHEMA.fields:
         if field.name in df.columns:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            # Junk such as a count of "n.a." becomes null instead of an error.
+            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
