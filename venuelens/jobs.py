@@ -149,6 +149,10 @@ def facet_domains(spark, tables_dir):
     return dashboard.facet_domains(_dash(spark, tables_dir))
 
 
+def scoring_form_domains(spark, tables_dir):
+    return dashboard.form_domains(_dash(spark, tables_dir))
+
+
 def rating_histogram(spark, tables_dir):
     return statistics.rating_histogram(_dash(spark, tables_dir))
 

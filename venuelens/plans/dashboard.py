@@ -207,6 +207,17 @@ def facet_domains(df: DataFrame) -> DataFrame:
             .orderBy("facet", "sort_order"))
 
 
+def form_domains(df: DataFrame) -> DataFrame:
+    """The choices of the vote-prediction form: every locality, format and
+    service category present, numbered in binary text order."""
+    fields = ("location", "rest_type", "listed_in_type")
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields])
+    values = df.select(F.inline(pairs)).where(F.col("value").isNotNull()).distinct()
+    order = Window.partitionBy("field").orderBy("value")
+    return (values.withColumn("sort_order", F.row_number().over(order).cast("int"))
+            .orderBy("field", "sort_order"))
+
+
 def rating_box_by_booking(rows: DataFrame) -> DataFrame:
     from venuelens.operators.stats import box_stats
     return box_stats(rows, "clean_rate", "book_table")
