@@ -75,6 +75,42 @@ def test_content_tag_follows_rows_not_their_order(spark):
     assert relational.content_tag(df.limit(3)) != tag and relational.content_tag(df.union(df)) != tag
 
 
+def test_column_operators(spark):
+    df, rows = random_frame(spark)
+    renamed = relational.project(df, ["id", "v"], ["key", "value"])
+    assert renamed.columns == ["key", "value"] and renamed.count() == len(rows)
+    assert relational.project(df, ["v"]).columns == ["v"]
+    assert relational.drop_missing(df, ["g", "x"]).count() == sum(r[1] is not None and r[3] is not None for r in rows)
+    filled = relational.fill_defaults(df, {"g": " none ", "new": 3}, strip_text=True).collect()
+    assert [r["g"] for r in filled] == [r[1] or "none" for r in rows] and {r["new"] for r in filled} == {3}
+    pages = [r["id"] for r in relational.page(df.repartition(3), 10, 20, ["id"]).collect()]
+    assert pages == list(range(20, 30))
+
+
+def test_impute_fills_with_whole_column_statistics(spark):
+    df, rows = random_frame(spark)
+    known = [r[3] for r in rows if r[3] is not None]
+    for method, want in (("median", np.median(known)), ("mean", np.mean(known))):
+        got = {r["id"]: r["x"] for r in relational.impute(df, {"x": method}).collect()}
+        assert all(math.isclose(got[r[0]], want if r[3] is None else r[3]) for r in rows)
+    nothing = df.where("x is null")
+    assert {r["x"] for r in relational.impute(nothing, {"x": "mean"}, {"x": 7.0}).collect()} == {7.0}
+
+
+def test_group_summary_distinct_values_and_largest_keys(spark):
+    df, rows = random_frame(spark)
+    sizes = pd.Series([r[1] for r in rows]).value_counts(dropna=False)
+    groups = relational.group_summary(df, ["g"], [F.count(F.lit(1)).alias("n")], having=F.col("n") > 1)
+    assert {r["g"]: r["n"] for r in groups.collect()} == {k if isinstance(k, str) else None: n for k, n in sizes.items()}
+    assert relational.group_summary(df, ["g"], [F.count("*").alias("n")], keep_null_keys=False).count() == 3
+    values = relational.distinct_values(df.withColumn("h", F.lit("b")), ["g", "h"], exclude=["a"])
+    assert [tuple(r) for r in values.collect()] == [("g", "b", 1), ("g", "c", 2), ("h", "b", 1)]
+    table = spark.createDataFrame([("b", 5, None), ("a", 5, None), ("c", 1, 2)], "k string, v long, w long")
+    largest = {"most": F.sum("v"), "rare": F.sum("w")}
+    assert tuple(relational.argmax_keys(table, "k", largest).first()) == ("a", "c")
+    assert tuple(relational.argmax_keys(table.where("false"), "k", largest).first()) == ("N/A", "N/A")
+
+
 def test_describe_skew_and_correlation_match_pandas(spark):
     df, rows = random_frame(spark)
     pdf = df.toPandas()

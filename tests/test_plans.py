@@ -38,6 +38,15 @@ def test_cuts_are_top_k_and_group_limits(spark, sf001):
     assert "TakeOrderedAndProject" in plan_text(jobs.sample_plot_points(spark, sf001))
 
 
+@pytest.mark.parametrize("name", ["clean_eda", "clean_segment", "clean_market", "tier_summary",
+                                  "cost_distribution", "approx_bayesian_prior"])
+def test_listings_are_scanned_once(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan") == 1
+
+
 def test_small_sides_are_broadcast(spark, sf001):
     assert "BroadcastExchange" in plan_text(jobs.top_location_cost(spark, sf001))
     assert "BroadcastExchange" in plan_text(jobs.clean_dashboard(spark, sf001))

@@ -166,7 +166,7 @@ def approx_distinct_names_by_location(spark, tables_dir):
 
 
 def approx_bayesian_prior(spark, tables_dir):
-    return statistics.approx_bayesian_prior(_dash(spark, tables_dir))
+    return statistics.approx_bayesian_prior(cleaning.dashboard_parsed(_raw(spark, tables_dir)))
 
 
 # Fundamentals and sales -----------------------------------------------------

@@ -97,14 +97,20 @@ def conditional_pct(predicate: Column) -> Column:
     return F.coalesce(F.try_divide(hits * 100.0, F.count(F.lit(1))), F.lit(0.0))
 
 
-def argmax_key(df: DataFrame, key: str, value: Column, name: str) -> DataFrame:
-    """One row: the key with the largest ``value`` aggregate (smaller key on
-    ties), or ``'N/A'`` for an empty input."""
-    best = (df.groupBy(key).agg(value.alias("_v"))
-            .orderBy(F.desc_nulls_last("_v"), F.asc_nulls_last(key)).limit(1))
-    anchor = df.sparkSession.range(1)
-    return (anchor.join(best, how="left")
-            .select(F.coalesce(F.col(key), F.lit("N/A")).alias(name)))
+def argmax_keys(df: DataFrame, key: str, values: dict[str, Column]) -> DataFrame:
+    """One row with a column per entry of ``values``: the key for which that
+    aggregate is largest (smaller key on ties), or ``'N/A'`` for an empty input.
+
+    All aggregates come from one grouping of the rows."""
+    groups = df.groupBy(key).agg(*[v.alias(f"_{name}") for name, v in values.items()])
+
+    def best(name: str) -> Column:
+        value = F.col(f"_{name}")
+        first = F.min(F.struct(value.isNull().alias("none"), (-value).alias("least"),
+                               F.col(key).isNull().alias("nameless"), F.col(key).alias("key")))
+        return F.coalesce(first["key"], F.lit("N/A")).alias(name)
+
+    return groups.agg(*[best(name) for name in values])
 
 
 def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,
@@ -219,10 +225,12 @@ def fill_defaults(df: DataFrame, defaults: dict, strip_text: bool = False) -> Da
     return out
 
 
-def impute(df: DataFrame, methods: dict[str, str], fallback: dict | None = None) -> DataFrame:
+def impute(df: DataFrame, methods: dict[str, str], fallback: dict | None = None,
+           extra: Sequence[Column] = ()) -> DataFrame:
     """Fill nulls of each column with its whole-column ``'median'`` (exact,
     interpolated) or ``'mean'``; ``fallback`` gives the fill for a column
-    with no values.  All statistics come from one aggregate."""
+    with no values.  All statistics come from one aggregate; ``extra`` ones
+    are attached to the rows."""
     fallback = fallback or {}
     stats = []
     for c, method in methods.items():
@@ -230,7 +238,7 @@ def impute(df: DataFrame, methods: dict[str, str], fallback: dict | None = None)
         if c in fallback:
             stat = F.coalesce(stat, F.lit(fallback[c]))
         stats.append(stat.alias(f"_fill_{c}"))
-    filled = with_global_stats(df, *stats)
+    filled = with_global_stats(df, *stats, *extra)
     for c in methods:
         filled = filled.withColumn(c, F.coalesce(F.col(c), F.col(f"_fill_{c}")))
     return filled.drop(*[f"_fill_{c}" for c in methods])
@@ -261,9 +269,15 @@ def pivot_mean(df: DataFrame, index: str, column: str, value: str, values: Seque
             .agg(mean).orderBy(index))
 
 
-def distinct_values(df: DataFrame, c: str, exclude: Sequence[str] = ()) -> DataFrame:
-    """The sorted distinct non-null values of ``c``, minus ``exclude``."""
-    rows = df.where(F.col(c).isNotNull())
+def distinct_values(df: DataFrame, cols: Sequence[str], field: str = "field",
+                    exclude: Sequence[str] = ()) -> DataFrame:
+    """The distinct non-null values of each text column, minus ``exclude``:
+    column name (as ``field``), ``value`` and its ``sort_order`` in binary text
+    order.  All columns are read in one pass."""
+    pairs = F.array(*[F.struct(F.lit(c).alias(field), F.col(c).alias("value")) for c in cols])
+    values = df.select(F.inline(pairs)).where(F.col("value").isNotNull())
     if exclude:
-        rows = rows.where(~F.col(c).isin(list(exclude)))
-    return rows.select(c).distinct().orderBy(c)
+        values = values.where(~F.col("value").isin(list(exclude)))
+    order = Window.partitionBy(field).orderBy("value")
+    return (values.distinct().withColumn("sort_order", F.row_number().over(order).cast("int"))
+            .orderBy(field, "sort_order"))

@@ -184,19 +184,46 @@ def welch_t_test(df: DataFrame, value: str, group: str, first, second) -> DataFr
                                                _t_p_value(F.col("t"), F.col("dof"))))
 
 
-def histogram(df: DataFrame, c: str, bins: int, extra_stats: Sequence[Column] = ()) -> DataFrame:
+def weighted_values(df: DataFrame, value: str, by: Column | None = None) -> DataFrame:
+    """Rows reduced to group ``_g``, value ``_v`` and their number ``_w``; null
+    groups and values are left out.  Charts that need several statistics of the
+    same rows take them from this table, so the rows are read once."""
+    rows = df.select((F.lit("all") if by is None else by).alias("_g"),
+                     F.col(value).cast("double").alias("_v"))
+    return (rows.where(F.col("_g").isNotNull() & F.col("_v").isNotNull())
+            .groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_w")))
+
+
+def bandwidths(values: DataFrame) -> DataFrame:
+    """Per group of weighted values: ``_n``, ``_min``, ``_max`` and the kernel
+    bandwidth ``_h`` by Scott's rule, ``s * n^(-1/5)`` with the sample deviation.
+    Groups with fewer than two values or no spread are left out.
+
+    Deviations are taken from the group's mean, so large values with a small
+    spread lose no precision."""
+    v, w = F.col("_v"), F.col("_w")
+    means = values.groupBy("_g").agg(
+        F.sum(w).alias("_n"), (F.sum(v * w) / F.sum(w)).alias("_mean"),
+        F.min(v).alias("_min"), F.max(v).alias("_max"))
+    away = v - F.col("_mean")
+    spread = (values.join(means, "_g").groupBy("_g", "_n", "_min", "_max")
+              .agg(F.sum(w * away * away).alias("_squares"))
+              .where((F.col("_n") >= 2) & (F.col("_min") < F.col("_max"))))
+    deviation = F.sqrt(F.col("_squares") / (F.col("_n") - 1))
+    return spread.select("_g", "_n", "_min", "_max",
+                         (deviation * F.pow(F.col("_n").cast("double"), -0.2)).alias("_h"))
+
+
+def histogram(df: DataFrame, c: str, bins: int) -> DataFrame:
     """Equal-width histogram of the non-null values of ``c``, all bins kept.
 
     lo and hi are the minimum and maximum (widened by 0.5 each way when
     equal); bin k covers [lo + (k-1)w, lo + kw), the last bin also holds hi.
     Returns bin_no, bin_low, bin_high, row_count plus the columns of the
-    one-row statistics (n, lo, hi, w and ``extra_stats``).  No values give
-    no rows.
+    one-row statistics (n, lo, hi and w).  No values give no rows.
     """
-    v = F.col(c).cast("double")
-    values = df.select(v.alias("_v")).where(F.col("_v").isNotNull())
-    raw = values.agg(F.count("_v").alias("n"), F.min("_v").alias("_min"),
-                     F.max("_v").alias("_max"), *extra_stats)
+    values = weighted_values(df, c)
+    raw = values.agg(F.sum("_w").alias("n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"))
     same = F.col("_min") == F.col("_max")
     stats = (raw.where(F.col("n") > 0)
              .withColumn("lo", F.when(same, F.col("_min") - 0.5).otherwise(F.col("_min")))
@@ -214,7 +241,7 @@ def histogram(df: DataFrame, c: str, bins: int, extra_stats: Sequence[Column] =
           .otherwise(k0))
     counts = (values.crossJoin(F.broadcast(stats.select("lo", "hi", "w")))
               .groupBy((k1 + 1).cast("int").alias("bin_no"))
-              .agg(F.count(F.lit(1)).alias("row_count")))
+              .agg(F.sum("_w").alias("row_count")))
     grid = (stats.withColumn("bin_no", F.explode(F.sequence(F.lit(1), F.lit(bins))))
             .withColumn("bin_low", F.col("lo") + (F.col("bin_no") - 1) * F.col("w"))
             .withColumn("bin_high", F.when(F.col("bin_no") == bins, F.col("hi"))
@@ -226,16 +253,13 @@ def histogram(df: DataFrame, c: str, bins: int, extra_stats: Sequence[Column] =
 def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     """Quartiles, Tukey whiskers and outlier counts of ``value`` per ``by``.
 
-    One grouped aggregate gives the quartiles; the group statistics are
-    joined back to the rows for a second grouped aggregate of whiskers and
-    outliers.  Null groups and values are left out.
+    Rows are reduced to weighted values once.  These give the quartiles, and
+    with them the whiskers and outliers.  Null groups and values are left out.
     """
-    rows = (df.select(F.col(by).cast("string").alias("group_value"),
-                      F.col(value).cast("double").alias("_v"))
-            .where(F.col("group_value").isNotNull() & F.col("_v").isNotNull()))
+    rows = weighted_values(df, value, F.col(by).cast("string")).withColumnRenamed("_g", "group_value")
     quart = (rows.groupBy("group_value")
-             .agg(F.count("_v").alias("n"),
-                  F.percentile("_v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
+             .agg(F.sum("_w").alias("n"),
+                  F.percentile("_v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("_w")).alias("_q"))
              .select("group_value", "n", F.col("_q")[0].alias("q1"),
                      F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
              .withColumn("iqr", F.col("q3") - F.col("q1")))
@@ -245,7 +269,7 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
                 .groupBy("group_value")
                 .agg(F.min(F.when(F.col("_v") >= lo_fence, F.col("_v"))).alias("lower_whisker"),
                      F.max(F.when(F.col("_v") <= hi_fence, F.col("_v"))).alias("upper_whisker"),
-                     F.sum(F.when((F.col("_v") < lo_fence) | (F.col("_v") > hi_fence), 1)
+                     F.sum(F.when((F.col("_v") < lo_fence) | (F.col("_v") > hi_fence), F.col("_w"))
                            .otherwise(0)).cast("long").alias("outliers")))
     return quart.join(whiskers, "group_value").select(
         "group_value", "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker",
@@ -259,26 +283,18 @@ def kde_curves(df: DataFrame, value: str, by: str | None = None, points: int = 2
                cut: float = 3.0) -> DataFrame:
     """Gaussian kernel density per group on an evenly spaced grid.
 
-    Bandwidth is Scott's rule, ``h = s * n^(-1/5)`` with the sample deviation;
-    the grid runs from ``min - cut*h`` to ``max + cut*h`` with both ends.
+    The grid runs from ``min - cut*h`` to ``max + cut*h`` with both ends.
     Values are first reduced to (group, value, weight), so the kernel sum
     grows with the number of distinct values, not with rows.  Groups with
     fewer than two values or no spread give no rows.
     Returns group, point_no, x, density.
     """
-    key = F.col(by) if by else F.lit("all")
-    rows = (df.select(key.alias("_g"), F.col(value).cast("double").alias("_v"))
-            .where(F.col("_g").isNotNull() & F.col("_v").isNotNull()))
-    stats = (rows.groupBy("_g")
-             .agg(F.count("_v").alias("_n"), F.stddev_samp("_v").alias("_s"),
-                  F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-             .where((F.col("_n") >= 2) & (F.col("_s") > 0))
-             .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), -0.2)))
+    weights = weighted_values(df, value, F.col(by) if by else None)
+    stats = bandwidths(weights)
     lo = F.col("_min") - cut * F.col("_h")
     hi = F.col("_max") + cut * F.col("_h")
     grid = (stats.withColumn("point_no", F.explode(F.sequence(F.lit(1), F.lit(points))))
             .withColumn("x", lo + (F.col("point_no") - 1) * (hi - lo) / (points - 1)))
-    weights = rows.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_w"))
     z = (F.col("x") - F.col("_v")) / F.col("_h")
     kernel = F.col("_w") * F.exp(-0.5 * z * z)
     dens = (grid.join(weights, "_g")

@@ -25,7 +25,8 @@ from venuelens.functions import (
     business_model, coerce_count, cost_per_cuisine, first_token, menu_complexity,
     parse_cost, parse_rating, parse_rating_suffix, presence_flag, price_tier,
     rating_tier, strip, token_count, yes_flag)
-from venuelens.operators.relational import dedup_rows, with_global_stats
+from venuelens.operators.relational import (
+    dedup_rows, drop_missing, fill_defaults, impute, with_global_stats)
 from venuelens.sources.schema import ANALYSIS_COLUMNS, conform_listings
 
 PROFILES = ("eda", "segment", "market", "dashboard", "strict", "training")
@@ -64,17 +65,19 @@ def dedup_listings(raw: DataFrame) -> DataFrame:
 
 def _exploratory(raw: DataFrame, required: list[str]) -> DataFrame:
     """Shared steps of eda, segment and market: medians over all deduplicated
-    rows, taken before the incomplete rows are dropped."""
+    rows, taken before the incomplete rows are dropped.
+
+    Rows and medians come from one scan and one deduplication.  Spark shares
+    them only while both sides need the same rows and columns.  ``present`` sees
+    to both: it is never null, so it drops nothing, but it needs the id on both
+    sides and holds the test for missing values back until the medians are there."""
     parsed = (dedup_listings(raw)
               .withColumn("clean_rate", parse_rating("rate"))
               .withColumn("clean_cost", parse_cost("approx_cost_for_two")))
-    filled = with_global_stats(parsed,
-                               F.median("clean_rate").alias("rating_median"),
-                               F.median("clean_cost").alias("cost_median"))
-    filled = (filled
-              .withColumn("clean_rate", F.coalesce("clean_rate", "rating_median"))
-              .withColumn("clean_cost", F.coalesce("clean_cost", "cost_median"))
-              .dropna(subset=required))
+    filled = impute(parsed, {"clean_rate": "median", "clean_cost": "median"},
+                    extra=[F.count("listing_id").alias("ids")])
+    filled = drop_missing(filled.withColumn("present", F.coalesce("listing_id", "ids")),
+                          [*required, "present"])
     return filled.select(
         *[c for c in EDA_COLUMNS if c not in ("is_online_order", "is_book_table")],
         yes_flag("online_order").alias("is_online_order"),
@@ -124,15 +127,15 @@ def bayesian_score(votes, rating, prior_mean, prior_votes):
     return F.when(r.isNull(), c).otherwise(weight * r + prior_weight * c)
 
 
-def dashboard_with_priors(raw: DataFrame) -> DataFrame:
-    """The dashboard rows with the cost median and the Bayesian prior columns
-    (``cost_median``, ``prior_mean``, ``prior_votes``) still attached.
+def dashboard_parsed(raw: DataFrame) -> DataFrame:
+    """Named and located rows with defaults and parsed numbers, before any
+    statistic of the whole table is needed.
 
     Absent source columns are synthesised as nulls first, so a partial table
     still cleans: no rating, cost 400, votes 0, no liked dishes.
     """
     kept = conform_listings(raw).where(F.col("name").isNotNull() & F.col("location").isNotNull())
-    parsed = kept.select(
+    return kept.select(
         "listing_id", "name",
         *[F.coalesce(F.col(c), F.lit(v)).alias(c) for c, v in DASHBOARD_DEFAULTS.items()
           if c in ("online_order", "book_table")],
@@ -142,6 +145,12 @@ def dashboard_with_priors(raw: DataFrame) -> DataFrame:
         parse_rating("rate").alias("clean_rate"),
         parse_cost("approx_cost_for_two").alias("clean_cost"),
         presence_flag("dish_liked").alias("has_dish_liked"))
+
+
+def dashboard_with_priors(raw: DataFrame) -> DataFrame:
+    """The dashboard rows with the cost median and the Bayesian prior columns
+    (``cost_median``, ``prior_mean``, ``prior_votes``) still attached."""
+    parsed = dashboard_parsed(raw)
     stats = with_global_stats(
         parsed,
         F.coalesce(F.median("clean_cost"), F.lit(DASHBOARD_COST_FALLBACK)).alias("cost_median"),
@@ -213,9 +222,9 @@ def training_with_medians(raw: DataFrame, strip_commas: bool = True) -> DataFram
             else F.regexp_replace(cost_text, r"^\s+|\s+$", "").try_cast("double"))
     if not strip_commas:
         cost = F.when(strip(cost_text).rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"), cost)
-    parsed = raw.where(F.col("votes").isNotNull()).select(
-        "listing_id",
-        *[strip(F.coalesce(F.col(c), F.lit(v))).alias(c) for c, v in TRAINING_DEFAULTS.items()],
+    voted = fill_defaults(drop_missing(raw, ["votes"]), TRAINING_DEFAULTS, strip_text=True)
+    parsed = voted.select(
+        "listing_id", *TRAINING_DEFAULTS,
         parse_rating("rate").alias("clean_rate"), cost.alias("clean_cost"),
         token_count("cuisines", drop_empty=True).alias("cuisine_count"),
         presence_flag("dish_liked").alias("has_dish_liked"), "votes")

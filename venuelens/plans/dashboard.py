@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from venuelens.functions import round_half_even, strip
 from venuelens.sources.store import publish
 from venuelens.operators.relational import (
-    argmax_key, conditional_pct, first_per_key, row_positions, top_k, value_counts)
+    argmax_keys, conditional_pct, distinct_values, first_per_key, group_summary, page, project,
+    row_positions, top_k, value_counts)
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,7 @@ def facet_filter(df: DataFrame, facets: Facets = DEFAULT_FACETS) -> DataFrame:
 
 
 def grid_columns(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c).alias(label) for c, label in GRID_LABELS])
+    return project(df, *zip(*GRID_LABELS))
 
 
 def overview_kpis(rows: DataFrame) -> DataFrame:
@@ -68,18 +69,18 @@ def overview_kpis(rows: DataFrame) -> DataFrame:
 
 
 def overview_insights(rows: DataFrame) -> DataFrame:
-    votes = argmax_key(rows, "location", F.sum("votes"), "top_vote_location")
-    cost = argmax_key(rows, "location", F.avg("clean_cost"), "highest_cost_location")
-    return votes.crossJoin(cost)
+    return argmax_keys(rows, "location", {"top_vote_location": F.sum("votes"),
+                                          "highest_cost_location": F.avg("clean_cost")})
 
 
 def locality_hubs(rows: DataFrame, min_venues: int = 5, k: int = 15) -> DataFrame:
-    groups = (rows.groupBy("location")
-              .agg(F.count("name").alias("total_venues"),
-                   round_half_even(F.avg("clean_rate"), 2).alias("avg_rating"),
-                   round_half_even(F.avg("clean_cost"), 2).alias("avg_cost"),
-                   F.coalesce(F.sum("votes"), F.lit(0)).cast("long").alias("total_votes"))
-              .where(F.col("total_venues") >= min_venues))
+    groups = group_summary(
+        rows, ["location"],
+        [F.count("name").alias("total_venues"),
+         round_half_even(F.avg("clean_rate"), 2).alias("avg_rating"),
+         round_half_even(F.avg("clean_cost"), 2).alias("avg_cost"),
+         F.coalesce(F.sum("votes"), F.lit(0)).cast("long").alias("total_votes")],
+        having=F.col("total_venues") >= min_venues)
     return top_k(groups, [F.desc("total_venues"), F.asc("location")], k)
 
 
@@ -95,8 +96,7 @@ def cuisine_dynamics(rows: DataFrame, k: int = 15) -> DataFrame:
 def rating_reliability(rows: DataFrame, n: int = 800) -> DataFrame:
     complete = rows.where(F.col("clean_rate").isNotNull() & F.col("votes").isNotNull()
                           & F.col("name").isNotNull())
-    return (complete.select("listing_id", "clean_rate", "votes", "name")
-            .orderBy("listing_id").limit(n))
+    return page(complete.select("listing_id", "clean_rate", "votes", "name"), n)
 
 
 def pricing_economics(rows: DataFrame) -> DataFrame:
@@ -139,11 +139,13 @@ def row_number_small(df: DataFrame, order, name: str) -> DataFrame:
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-def explore_listings(df: DataFrame, facets: Facets, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The whole faceted table in the grid's labels, sorted by votes (most
-    first, then listing id) and numbered into pages."""
+def explore_listings(df: DataFrame, facets: Facets, page_size: int = PAGE_SIZE,
+                     sort_by: str = "votes", descending: bool = True) -> DataFrame:
+    """The whole faceted table in the grid's labels, numbered into pages.  Rows
+    are sorted by ``sort_by`` (missing values last), then by listing id."""
     rows = facet_filter(df, facets)
-    numbered = row_positions(rows, [F.desc("votes"), F.asc("listing_id")], "position")
+    first = F.desc_nulls_last(sort_by) if descending else F.asc_nulls_last(sort_by)
+    numbered = row_positions(rows, [first, F.asc("listing_id")], "position")
     return (numbered.select(
         "position", F.ceil(F.col("position") / page_size).cast("long").alias("page_no"),
         "listing_id", *[F.col(c).alias(label) for c, label in GRID_LABELS])
@@ -197,25 +199,13 @@ def read_export(spark, path: str) -> DataFrame:
 
 def facet_domains(df: DataFrame) -> DataFrame:
     """The values each facet offers, numbered in binary text order."""
-    locations = (df.where(F.col("location").isNotNull() & (F.col("location") != "Unknown"))
-                 .select(F.lit("location").alias("facet"), F.col("location").alias("value")))
-    tiers = (df.where(F.col("price_tier").isNotNull())
-             .select(F.lit("price_tier").alias("facet"), F.col("price_tier").alias("value")))
-    values = locations.unionByName(tiers).distinct()
-    w = Window.partitionBy("facet").orderBy("value")
-    return (values.withColumn("sort_order", F.row_number().over(w).cast("int"))
-            .orderBy("facet", "sort_order"))
+    return distinct_values(df, ["location", "price_tier"], "facet", exclude=["Unknown"])
 
 
 def form_domains(df: DataFrame) -> DataFrame:
     """The choices of the vote-prediction form: every locality, format and
     service category present, numbered in binary text order."""
-    fields = ("location", "rest_type", "listed_in_type")
-    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields])
-    values = df.select(F.inline(pairs)).where(F.col("value").isNotNull()).distinct()
-    order = Window.partitionBy("field").orderBy("value")
-    return (values.withColumn("sort_order", F.row_number().over(order).cast("int"))
-            .orderBy("field", "sort_order"))
+    return distinct_values(df, ["location", "rest_type", "listed_in_type"])
 
 
 def rating_box_by_booking(rows: DataFrame) -> DataFrame:

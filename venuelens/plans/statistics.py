@@ -97,17 +97,14 @@ def rating_density_by_online_order(eda: DataFrame, medians: DataFrame, points: i
 def cost_distribution(strict: DataFrame, bins: int = 40) -> DataFrame:
     """Forty-bin cost histogram with the kernel density, scaled to counts,
     evaluated at every bin centre."""
-    hist = stats.histogram(strict, "clean_cost", bins,
-                           extra_stats=[F.stddev_samp("_v").alias("_s")])
-    hist = hist.withColumn("_h", F.col("_s") * F.pow(F.col("n").cast("double"), -0.2))
-    values = (strict.select(F.col("clean_cost").cast("double").alias("_v"))
-              .where(F.col("_v").isNotNull()).groupBy("_v").agg(F.count(F.lit(1)).alias("_w")))
+    hist = stats.histogram(strict, "clean_cost", bins)
+    values = stats.weighted_values(strict, "clean_cost")
     centre = (F.col("bin_low") + F.col("bin_high")) / 2
     z = (centre - F.col("_v")) / F.col("_h")
-    smooth = (hist.where((F.col("n") >= 2) & (F.col("_s") > 0))
-              .select("bin_no", "bin_low", "bin_high", "n", "w", "_h")
+    smooth = (hist.select("bin_no", "bin_low", "bin_high", "w")
+              .crossJoin(F.broadcast(stats.bandwidths(values).select("_h")))
               .crossJoin(values)
-              .groupBy("bin_no", "n", "w", "_h")
+              .groupBy("bin_no", "w", "_h")
               .agg(F.sum(F.col("_w") * F.exp(-0.5 * z * z)).alias("_k"))
               .select("bin_no", (F.col("w") * F.col("_k") / (F.col("_h") * SQRT_2PI))
                       .alias("kde_count")))
@@ -144,9 +141,10 @@ def approx_distinct_names_by_location(raw: DataFrame, rsd: float = 0.01) -> Data
             .orderBy(F.asc_nulls_last("location")))
 
 
-def approx_bayesian_prior(dashboard: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Exact prior mean and a sketched 60th percentile of votes."""
-    return dashboard.agg(
+def approx_bayesian_prior(parsed: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Exact prior mean and a sketched 60th percentile of votes, from the
+    dashboard's parsed rows."""
+    return parsed.agg(
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.avg("clean_rate"), F.lit(3.5)).alias("prior_mean"),
         F.percentile_approx(F.col("votes").cast("double"), 0.6, accuracy).alias("prior_votes"))
