@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -389,3 +390,18 @@ def test_licences_follow_sentence_order(spark, empty):
     found = {r.doc_id: r.licences for r in licenses.scan_licences(docs).collect()}
     assert found == {0: ["Apache-2.0"], 1: ["MIT"], 2: ["MIT"], 3: [], 7: ["CC-BY-NC-4.0", "All-Rights-Reserved"]}
     assert licenses.scan_licences(empty).count() == 0
+
+
+def test_licence_sentences_may_be_wrapped(spark):
+    grant, condition = licenses.SENTENCES["mit-grant"], licenses.SENTENCES["mit-condition"]
+    wrapped = "\n".join(f" * {line}" for line in textwrap.wrap(grant, 60)) + ":\r\n *\r\n * " + condition
+    texts = [wrapped, "no full stop\nReleased under the\n# MIT License\nimport x",
+             "This is not\nreleased under the MIT License", "It is not released under the MIT License",
+             "Released under the MIT License of old", "\n" * 50_000 + "All rights\n\nreserved" + " \n" * 50_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licenses.scan_licences(docs).collect()}
+    assert found == {0: ["MIT"], 1: ["MIT"], 2: ["MIT"], 5: ["All-Rights-Reserved"]}
+
+
+def test_signs_without_letters_have_no_language():
+    assert [language.letters_only(t) for t in ("²", "½ 12 _", "Ⅷ", "x²")] == [b"", b"", b"", " x² ".encode()]

@@ -46,7 +46,8 @@ def letters_only(text: str | None) -> bytes:
     """Lower-case letters, with one space before, between and after words;
     empty when the text has no letter."""
     words = _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    return f" {words} ".encode("utf-8", "replace") if words else b""
+    # Signs such as a superscript two are word characters but no letters.
+    return f" {words} ".encode("utf-8", "replace") if any(map(str.isalpha, words)) else b""
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",

@@ -1,7 +1,8 @@
 """Licence recognition by sentences.
 
 Texts are cut into sentences, and each normalised sentence is looked up in a
-table of known licence sentences.  What remains of a document is the ordered
+table of known licence sentences.  A sentence may be wrapped over lines, with
+comment marks in front of each, but starts and ends with a line or at a mark.  What remains of a document is the ordered
 list of their identifiers, which ordered rules turn into licences: a rule holds
 when its identifiers occur in this order, other sentences between them or not.
 
@@ -61,19 +62,21 @@ RULES = [
     ("All-Rights-Reserved", ["reserved"]),
 ]
 
-# A sentence ends at a line break, or at a mark before white space.
-_SENTENCE_END = r"(?<=[.!?:;])\s+|[\r\n]+"
+_SENTENCE_END = r"(?<=[.!?:;])\s+"
+_FIRST_WORDS = "|".join(sorted({s.split()[0] for s in SENTENCES.values()}))
+# On lower-case words: whole lines that make up a known sentence.
+_WHOLE_LINES = "(?m)^ ?(" + "|".join(s.replace(" ", r"[ \n]+") for s in SENTENCES.values()) + ") ?$"
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the licence sentences of a text, in order."""
-    pairs = [F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)]
-    known = F.create_map(*pairs)
-    first_words = "|".join(sorted({s.split()[0] for s in SENTENCES.values()}))
+    known = F.create_map(*[F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)])
     likely = F.filter(F.split(F.coalesce(text, F.lit("")), _SENTENCE_END),
-                      lambda s: s.rlike(rf"(?i)^\W*(?:{first_words})\b"))
-    plain = F.transform(likely, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^a-z0-9]+", " ")))
-    return F.filter(F.transform(plain, lambda s: F.try_element_at(known, s)), lambda i: i.isNotNull())
+                      lambda s: s.rlike(rf"(?i)(?:^|[\r\n])[^\w\r\n]*(?:{_FIRST_WORDS})\b"))
+    lines = F.transform(likely, lambda s: F.regexp_replace(
+        F.translate(F.lower(s), "\r", "\n"), r"[^a-z0-9\n]+", " "))
+    found = F.flatten(F.transform(lines, lambda s: F.regexp_extract_all(s, F.lit(_WHOLE_LINES), F.lit(1))))
+    return F.transform(found, lambda s: F.element_at(known, F.regexp_replace(s, r"[ \n]+", " ")))
 
 
 def licences_of(ids: Column) -> Column:
