@@ -97,3 +97,13 @@ def test_corrupt_file_is_skipped_and_junk_votes_are_missing(spark, tmp_path):
     found = read_first_available(spark, [Source("table", str(tmp_path / "bad.parquet")),
                                             Source("csv", str(tmp_path / "rows.csv"))]).collect()
     assert sorted((r.name, r.votes) for r in found) == [("A", None), ("B", 12)]
+
+
+def test_export_keeps_empty_text_and_null_apart(spark, tmp_path):
+    rows = [("", 3.0, 1, None, None), ('a "b", c\n', 4.0, 2, 300.0, ""), (None, 5.0, None, 1.5, " x ")]
+    dash = spark.createDataFrame(rows, "name string, clean_rate double, votes long, clean_cost double, cuisines string")
+    dash = dash.selectExpr("*", "'Hub' AS location", "'Yes' AS online_order", "'' AS book_table", "'Mid' AS price_tier")
+    back = dashboard.read_export(spark, dashboard.export_filtered_listings(dash, str(tmp_path / "export")))
+    found = {tuple(r) for r in back.select("Restaurant", "Rating", "Votes", "Cost", "Cuisines").collect()}
+    assert found == set(rows)
+    assert {tuple(r) for r in back.select("Locality", "Booking").collect()} == {("Hub", "")}

@@ -189,10 +189,13 @@ EXPORT_SCHEMA = ("Restaurant string, Locality string, Rating double, Votes long,
 
 
 def read_export(spark, path: str) -> DataFrame:
-    """Read an export back with the options it was written with."""
+    """Read an export back with the options it was written with.
+
+    Null is written as nothing and empty text as a pair of quotes.  A null
+    marker that no text holds keeps the two apart."""
     return (spark.read.schema(EXPORT_SCHEMA)
             .option("header", True).option("encoding", "UTF-8").option("multiLine", True)
-            .option("quote", '"').option("escape", '"')
+            .option("quote", '"').option("escape", '"').option("nullValue", "\0")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 

@@ -15,9 +15,8 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from venuelens.sources.csv_lines import NULL_TOKENS, accepted_records, parse_listing_lines
 from venuelens.sources.schema import LISTING_COLUMNS, LISTING_SCHEMA, conform_listings
@@ -68,20 +67,16 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column:
     return reader.load()
 
 
-def with_file_listing_ids(records: DataFrame) -> DataFrame:
+def with_file_listing_ids(records: DataFrame, lines: DataFrame) -> DataFrame:
     """Give file records a unique ``listing_id``: the file's position among
     the sorted distinct file names in the high 31 bits, the record number in
     the low 32.
 
-    File positions come from a distributed ``zipWithIndex`` over the file
-    name table (one row per file), so no task or driver holds the rows.
+    Names come from the line table, so nothing is parsed for them; the window
+    sorts one row per file.
     """
-    spark = records.sparkSession
-    names = records.select("file_name").distinct().orderBy("file_name")
-    indexed = names.rdd.map(lambda r: r[0]).zipWithIndex()
-    schema = StructType([StructField("file_name", names.schema["file_name"].dataType),
-                         StructField("_file_index", LongType())])
-    files = spark.createDataFrame(indexed, schema)
+    position = F.row_number().over(Window.orderBy("file_name")) - 1
+    files = lines.select("file_name").distinct().withColumn("_file_index", position.cast("long"))
     return (records.join(files, "file_name")
             .withColumn("listing_id",
                         F.shiftleft(F.col("_file_index"), 32) + F.col("record_no").cast("long"))
@@ -93,7 +88,7 @@ def read_listing_files(spark: SparkSession, path: str) -> DataFrame:
     as listings with ids derived from file and record number."""
     lines = spark.read.parquet(path)
     records = accepted_records(parse_listing_lines(lines))
-    return conform_listings(with_file_listing_ids(records))
+    return conform_listings(with_file_listing_ids(records, lines))
 
 
 @dataclass(frozen=True)
