@@ -52,15 +52,20 @@ def letters_only(text: str | None) -> bytes:
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                   rows: int = 400, chars: int = 600) -> LanguageModel:
-    """Dictionaries from at most ``rows`` documents per language, chosen by a
-    hash of their text, ``chars`` characters each.  The sample is at most
+    """Dictionaries from at most ``rows`` different texts per language, those
+    with the least hashes, ``chars`` characters each.  The sample is at most
     ``rows * chars`` characters per language whatever the table's size."""
-    sample = labelled.select(
-        F.col(lang).alias("lang"), F.xxhash64(text).alias("pick"),
-        F.substring(F.col(text), 1, chars).alias("part"),
+    pick = F.shiftrightunsigned(F.xxhash64(text), 1)
+    texts = labelled.select(
+        F.col(lang).alias("lang"), pick.alias("pick"), F.substring(F.col(text), 1, chars).alias("part"),
     ).where(F.col("lang").isNotNull() & F.col("part").rlike(r"\p{L}"))
+    # Hashes spread evenly, so this bound leaves about four times the rows
+    # wanted, and no language gathers more than that in one task.
+    counts = texts.groupBy("lang").agg(F.approx_count_distinct("pick").alias("different"))
+    low = texts.join(F.broadcast(counts), "lang").where(
+        F.col("pick") / float(1 << 63) * F.col("different") < 4 * rows).select("lang", "pick", "part").distinct()
     order = Window.partitionBy("lang").orderBy("pick", "part")
-    chosen = sample.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows)
+    chosen = low.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows)
     parts: dict[str, list[str]] = {}
     for row in chosen.select("lang", "place", "part").orderBy("lang", "place").collect():
         parts.setdefault(row.lang, []).append(row.part)
