@@ -403,5 +403,54 @@ def test_licence_sentences_may_be_wrapped(spark):
     assert found == {0: ["MIT"], 1: ["MIT"], 2: ["MIT"], 5: ["All-Rights-Reserved"]}
 
 
+# The notices that the licences' own texts ask for.
+NOTICES = {
+    "Apache-2.0": """
+        Licensed under the Apache License, Version 2.0 (the "License");
+        you may not use this file except in compliance with the License.
+        You may obtain a copy of the License at
+
+            http://www.apache.org/licenses/LICENSE-2.0
+        """,
+    "MIT": """
+        Permission is hereby granted, free of charge, to any person obtaining a copy
+        of this software and associated documentation files (the "Software"), to deal
+        in the Software without restriction, including without limitation the rights
+        to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+        copies of the Software, and to permit persons to whom the Software is
+        furnished to do so, subject to the following conditions:
+
+        The above copyright notice and this permission notice shall be included in all
+        copies or substantial portions of the Software.
+        """,
+    "GPL-3.0": """
+        This program is free software: you can redistribute it and/or modify
+        it under the terms of the GNU General Public License as published by
+        the Free Software Foundation, either version 3 of the License, or
+        (at your option) any later version.
+
+        This program is distributed in the hope that it will be useful,
+        but WITHOUT ANY WARRANTY; without even the implied warranty of
+        MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+        GNU General Public License for more details.
+        """,
+    "CC-BY-4.0": "Licensed under CC BY 4.0.",
+    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "Public-Domain": "Released into the public domain.",
+    "All-Rights-Reserved": "Copyright 2020 The Authors. All rights reserved.",
+}
+
+
+@pytest.mark.parametrize("mark", ["", " * ", "# ", "// "])
+def test_official_notices_are_recognised(spark, mark):
+    texts = [(k, "import x\n" + textwrap.indent(textwrap.dedent(t), mark, lambda _: True) + "\nmore words")
+             for k, t in enumerate(NOTICES.values())]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licenses.scan_licences(docs).collect()}
+    assert found == {k: [name] for k, name in enumerate(NOTICES)}
+    assert {name for name, _ in licenses.RULES} <= set(NOTICES)
+
+
 def test_signs_without_letters_have_no_language():
     assert [language.letters_only(t) for t in ("²", "½ 12 _", "Ⅷ", "x²")] == [b"", b"", b"", " x² ".encode()]

@@ -1,10 +1,11 @@
 """Licence recognition by sentences.
 
-Texts are cut into sentences, and each normalised sentence is looked up in a
-table of known licence sentences.  A sentence may be wrapped over lines, with
-comment marks in front of each, but starts and ends with a line or at a mark.  What remains of a document is the ordered
-list of their identifiers, which ordered rules turn into licences: a rule holds
-when its identifiers occur in this order, other sentences between them or not.
+Known licence sentences are sought where a sentence may start: at a line's start
+or after a mark.  They end likewise.  Within them only the words count, so they
+may be wrapped over lines, with comment marks in front of each, and hold colons
+and semicolons.  What remains of a document is the ordered list of their
+identifiers, which ordered rules turn into licences: a rule holds when its
+identifiers occur in this order, other sentences between them or not.
 
 Everything is DataFrame code within one row: nothing is shuffled, and a passage
 that very many documents share costs no more than any other.
@@ -62,21 +63,19 @@ RULES = [
     ("All-Rights-Reserved", ["reserved"]),
 ]
 
-_SENTENCE_END = r"(?<=[.!?:;])\s+"
-_FIRST_WORDS = "|".join(sorted({s.split()[0] for s in SENTENCES.values()}))
-# On lower-case words: whole lines that make up a known sentence.
-_WHOLE_LINES = "(?m)^ ?(" + "|".join(s.replace(" ", r"[ \n]+") for s in SENTENCES.values()) + ") ?$"
+# Runs between words.  One that holds a line end, or a mark and a space, parts sentences.
+_GAP = r"[^\p{L}\p{N}]"
+_PART = rf"{_GAP}*?(?:[\r\n]|[.!?:;]\s)"
+_KNOWN = (rf"(?i)(?:^|(?<=[\p{{L}}\p{{N}}])(?={_PART})){_GAP}*+("
+          + "|".join(s.replace(" ", f"{_GAP}++") for s in SENTENCES.values())
+          + rf")(?={_PART}|{_GAP}*+$)")
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the licence sentences of a text, in order."""
     known = F.create_map(*[F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)])
-    likely = F.filter(F.split(F.coalesce(text, F.lit("")), _SENTENCE_END),
-                      lambda s: s.rlike(rf"(?i)(?:^|[\r\n])[^\w\r\n]*(?:{_FIRST_WORDS})\b"))
-    lines = F.transform(likely, lambda s: F.regexp_replace(
-        F.translate(F.lower(s), "\r", "\n"), r"[^a-z0-9\n]+", " "))
-    found = F.flatten(F.transform(lines, lambda s: F.regexp_extract_all(s, F.lit(_WHOLE_LINES), F.lit(1))))
-    return F.transform(found, lambda s: F.element_at(known, F.regexp_replace(s, r"[ \n]+", " ")))
+    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_KNOWN), F.lit(1))
+    return F.transform(found, lambda s: F.element_at(known, F.regexp_replace(F.lower(s), f"{_GAP}+", " ")))
 
 
 def licences_of(ids: Column) -> Column:
