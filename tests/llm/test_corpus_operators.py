@@ -188,6 +188,27 @@ def test_items_are_found_in_a_very_small_corpus(spark):
     assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, bench).collect()] == [(1, 5)]
 
 
+@pytest.mark.parametrize("size", [12, 33, 38, 70])
+def test_items_are_found_in_any_surroundings(spark, size):
+    """Paraphrases that keep 60 to 75 % of the words, and items between repeats."""
+    rng = random.Random(size)
+    words = ["".join(rng.choice("abcdefghijkl") for _ in range(rng.randint(3, 8))) for _ in range(3000)]
+    some = lambda n: [rng.choice(words) for _ in range(n)]
+    item, line = some(size), some(8)
+    around = [lambda: some(60), lambda: line * 10, lambda: line[:1] * 90]
+    rows, want = [(k, " ".join(some(300))) for k in range(200)], set()
+    for k in range(200, 260):
+        passage, fill = list(item), around[k % 3]
+        kept = 1 if k % 2 else rng.uniform(0.61, 0.74)
+        for place in rng.sample(range(size - 4), int(size * (1 - kept))):  # the answer stays
+            passage[place] = " ".join(some(rng.choice([1, 1, 2])))
+        rows.append((k, " ".join(fill() + passage + fill())))
+        want.add(k)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(5, " ".join(item[:-4]) + "? " + " ".join(item[-4:]))], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.find_leaks(docs, bench).collect()} == want
+
+
 # --- exact duplicates ----------------------------------------------------
 
 def test_exact_duplicates_match_a_plain_grouping(docs, empty):
