@@ -470,7 +470,40 @@ def test_official_notices_are_recognised(spark, mark):
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     found = {r.doc_id: r.licences for r in licenses.scan_licences(docs).collect()}
     assert found == {k: [name] for k, name in enumerate(NOTICES)}
-    assert {name for name, _ in licenses.RULES} <= set(NOTICES)
+
+
+def test_common_licences_are_recognised(spark):
+    bsd = """Redistribution and use in source and binary forms, with or without
+        modification, are permitted provided that the following conditions are met:
+        1. Redistributions of source code must retain the above copyright notice."""
+    names = """
+        3. Neither the name of Example Inc. nor the names of its contributors may be used to endorse or
+        promote products derived from this software without specific prior written permission."""
+    gnu = """This {} is free software; you can redistribute it and/or modify it under the terms of the
+        GNU {} License as published by the Free Software Foundation; either
+        version {} of the License, or (at your option) any later version."""
+    cases = [
+        ("This project is licensed under the MIT License.", ["MIT"]),
+        ("This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.", ["MIT"]),
+        ("// SPDX-License-Identifier: Apache-2.0", ["Apache-2.0"]),
+        (bsd, ["BSD-2-Clause"]), (bsd + names, ["BSD-3-Clause"]), (bsd + names + "\n" + bsd, ["BSD-2-Clause", "BSD-3-Clause"]),
+        (gnu.format("program", "General Public", "2"), ["GPL-2.0"]),
+        (gnu.format("library", "Lesser General Public", "2.1"), ["LGPL-2.1"]),
+        (gnu.format("program", "Affero General Public", "3"), ["AGPL-3.0"]),
+        ("""This Source Code Form is subject to the terms of the Mozilla Public
+        License, v. 2.0. If a copy of the MPL was not distributed with this file, ...""", ["MPL-2.0"]),
+        ("""Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
+        is hereby granted, provided that the above copyright notice and this permission notice appear in all
+        copies.""", ["ISC"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.",
+         ["CC-BY-NC-SA-3.0"]),
+        ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+        ("This project is not licensed under the MIT License.", None),
+    ]
+    docs = spark.createDataFrame([(k, t) for k, (t, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: sorted(r.licences) for r in licenses.scan_licences(docs).collect()}
+    assert found == {k: want for k, (_, want) in enumerate(cases) if want}
 
 
 def test_signs_without_letters_have_no_language():
