@@ -209,6 +209,19 @@ def test_items_are_found_in_any_surroundings(spark, size):
     assert {r.doc_id for r in decontamination.find_leaks(docs, bench).collect()} == want
 
 
+def test_short_items_and_items_without_spaces_are_found(spark):
+    """Questions and texts are made up for the test."""
+    items = ["Who wrote Faust? Goethe.", "中国最长的河流是哪一条？长江。", "日本で一番高い山は何ですか。富士山です。",
+             "แม่น้ำที่ยาวที่สุดในประเทศไทยคืออะไร", "1+1=几", "Thule", "a b a b c"]
+    texts = [f"Quiz: {items[0].upper()} Next", f"问题如下{items[1]}下一题", "中国的河流很多，最长的一条是哪里？不知道。",
+             f"では{items[2]}次へ", f"ถาม{items[3]}ตอบ", "请问1+1=几呢", "to Thule and back", "a b a b a b c", "Goethe wrote Faust, who?",
+             "a b a b", "c", "中国最长的大河流是哪一条呢？长江。", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    bench = spark.createDataFrame(list(enumerate([*items, "", "?!"])), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, bench).collect()}
+    assert found == {(0, 0), (1, 1), (3, 2), (4, 3), (5, 4), (6, 5), (7, 6), (11, 1)}
+
+
 # --- exact duplicates ----------------------------------------------------
 
 def test_exact_duplicates_match_a_plain_grouping(docs, empty):
