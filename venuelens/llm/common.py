@@ -5,9 +5,12 @@ from __future__ import annotations
 import sys
 import types
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from venuelens.session import checkpoint_dir
 
 # A word is a run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
+_SLICE_BYTES = 8 << 20
 
 
 def work_path(spark: SparkSession, name: str) -> str:
@@ -40,6 +44,16 @@ def text_bytes(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
 
 
+def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that no piece holds much more than a few MB of text."""
+    sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+    piece = np.cumsum(sizes.astype(np.int64)) // _SLICE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
+            yield batch.slice(a, b - a)
+
+
 def per_worker(key: object, make: Callable[[], Any]) -> Any:
     """The object that ``make`` gives, made once per Python worker.
 

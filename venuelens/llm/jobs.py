@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venuelens.llm import chunks, counts, decontamination, language, licenses, mixing, sharding, simhash, tokens
+from venuelens.llm import chunks, counts, decontamination, language, licenses, minhash, mixing, sharding, simhash, tokens
 from venuelens.sources.tables import read_table
 
 
@@ -47,6 +47,11 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_duplicates(_documents(spark, tables_dir))
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return minhash.near_duplicates(_documents(spark, tables_dir), size=2)
+
+
 def scan_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence sentences and licences found in documents."""
     return licenses.scan_licences(_documents(spark, tables_dir))
