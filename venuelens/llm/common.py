@@ -18,7 +18,7 @@ from venuelens.session import checkpoint_dir
 
 # A word is a run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def work_path(spark: SparkSession, name: str) -> str:
