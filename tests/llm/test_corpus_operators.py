@@ -391,12 +391,15 @@ def test_attachments_become_placeholders_in_order():
 
 # --- token counts --------------------------------------------------------
 
-def test_counts_match_the_unigram_tokenizer(docs, tokenizer_dir):
+def test_counts_match_the_unigram_tokenizer(spark, docs, tokenizer_dir):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
+    spaced = ["a        b", "    return x", "tail   ", "  ", "x" + " " * 40 + "y ▁▁ z", " one", "a  b   c    d"]
+    docs = docs.union(spark.createDataFrame([(10 ** 6 + k, t, *[None] * 5) for k, t in enumerate(spaced)], SCHEMA))
+
     pieces = counts.vocabulary()
     plain = Tokenizer(models.Unigram(pieces, unk_id=0, byte_fallback=True))
-    plain.pre_tokenizer = pre_tokenizers.Metaspace()
+    plain.pre_tokenizer = pre_tokenizers.Metaspace(split=False)  # the model sees whole texts
     found = by_id(counts.count_tokens(docs))
     for row in docs.collect():
         assert found[row.doc_id].n_tokens == len(plain.encode(row.text or "").ids), repr(row.text)[:80]

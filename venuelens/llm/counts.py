@@ -6,18 +6,20 @@ to every place.  Ties go to the piece that starts first, as in the tokenizer, an
 a character that no piece covers costs the unknown penalty and counts one token
 per UTF-8 byte.
 
-Words are parted by spaces, which pieces hold only in front, so each distinct
-word is counted once per task and remembered.
+Pieces hold spaces only in front, so texts are cut where a run of spaces begins, and
+each distinct word with its spaces is counted once per worker and remembered.
 
 The vocabulary comes from a sentencepiece file whose scores are merge ranks;
 Zipf's law turns a rank into a log-probability.  Defined results: null and empty
-texts have no tokens.
+texts have no tokens, rows that repeat an id are counted each, an empty table gives
+no rows, and long texts are counted whole.
 """
 
 from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,8 +33,9 @@ from venuelens.llm.common import per_worker
 
 PIECES = "piece_bpe_32k.model"
 SPACE = "▁"
+_RUNS = re.compile(f"{SPACE}+[^{SPACE}]*")
 UNKNOWN_PENALTY = 10.0
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 
 
 def vocabulary(folder: str | None = None, name: str = PIECES) -> list[tuple[str, float]]:
@@ -83,6 +86,13 @@ class PieceCounter:
         unknown_until(size)
         return pieces[size]
 
+    def _count_known(self, word: str) -> int:
+        if (n := self.known.get(word)) is None:
+            n = self.count(word)
+            if len(self.known) < CACHED_WORDS:  # words met early are mostly the frequent ones
+                self.known[word] = n
+        return n
+
     def count_all(self, texts: pa.Array) -> np.ndarray:
         """Tokens of each text."""
         spaced = pc.replace_substring(texts.fill_null(""), SPACE, " ")
@@ -90,17 +100,18 @@ class PieceCounter:
         spaced = pc.replace_substring_regex(spaced, "^ ", "")
         words = pc.split_pattern(spaced, " ")
         coded = words.flatten().dictionary_encode()
-        known, each = self.known, []
-        for word in coded.dictionary.to_pylist():
-            if (n := known.get(word)) is None:
-                n = self.count(SPACE + word)
-                if len(known) < CACHED_WORDS:  # words met early are mostly the frequent ones
-                    known[word] = n
-            each.append(n)
+        each = [self._count_known(SPACE + word) for word in coded.dictionary.to_pylist()]
         sums = np.concatenate([[0], np.cumsum(np.array(each, np.int64)[coded.indices.to_numpy()])])
         ends = np.cumsum(pc.list_value_length(words).to_numpy())
         full = pc.greater(pc.binary_length(texts.fill_null("")), 0).to_numpy(zero_copy_only=False)
-        return np.diff(sums[np.concatenate([[0], ends])]) * full
+        counts = np.diff(sums[np.concatenate([[0], ends])]) * full
+        # Some pieces are runs of spaces, which the plain split tears apart.
+        runs = pc.match_substring(spaced, "  ").to_numpy(zero_copy_only=False) | pc.starts_with(
+            spaced, " ").to_numpy(zero_copy_only=False)
+        for row in np.flatnonzero(runs).tolist():
+            text = SPACE + spaced[row].as_py().replace(" ", SPACE)
+            counts[row] = sum(map(self._count_known, _RUNS.findall(text)))
+        return counts
 
 
 def token_count(text: Column, pieces: list[tuple[str, float]]) -> Column:

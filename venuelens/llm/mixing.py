@@ -62,16 +62,6 @@ def copies(doc_id: Column, rate: Column, seed: int = SEED) -> Column:
     return (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("int")
 
 
-def mix_report(docs: DataFrame) -> DataFrame:
-    """Per document its words, its source's words and target, and the words
-    that the mix takes from it, repeats counted."""
-    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
-    targets = stored(source_targets(sizes), "targets").withColumnRenamed("source", "name")
-    return sizes.join(targets, F.col("source").eqNullSafe(F.col("name"))).select(
-        "doc_id", "size", "source_size", "target",
-        (F.col("size") * copies(F.col("doc_id"), F.col("rate"))).alias("taken"))
-
-
 def mixed(docs: DataFrame) -> DataFrame:
     """The mix itself: documents repeated or left out; columns as they came."""
     sizes = docs.select("source", word_count(F.col("text")).alias("size"))
@@ -81,3 +71,16 @@ def mixed(docs: DataFrame) -> DataFrame:
     times = copies(F.col("doc.doc_id"), F.col("mix.rate"))
     return rows.join(rates, F.col("doc.source").eqNullSafe(F.col("mix.source"))).select(
         "doc", F.explode(F.array_repeat(F.lit(0), times))).select("doc.*")
+
+
+def mix_report(docs: DataFrame) -> DataFrame:
+    """Per document its words, its source's words and target, and the words that
+    the written mix takes from it, repeats counted; 0 where it takes none."""
+    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    targets = stored(source_targets(sizes), "targets").withColumnRenamed("source", "name")
+    taken = stored(mixed(docs.select("doc_id", "source", "text")), "mix").groupBy("doc_id").agg(
+        F.sum(word_count(F.col("text"))).alias("taken"))
+    # Rows that share an id share what the mix takes from them.
+    rows = sizes.join(targets, F.col("source").eqNullSafe(F.col("name")))
+    return rows.join(taken.withColumnRenamed("doc_id", "taken_id"), F.col("doc_id").eqNullSafe(F.col("taken_id")), "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
