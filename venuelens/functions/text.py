@@ -62,8 +62,10 @@ def parse_cost_decimal(cost) -> Column:
 
 
 def coerce_count(c) -> Column:
-    """A count column as a long; null and text that is no plain number are 0."""
-    return F.coalesce(parse_number(_col(c).cast("string"), "long"), F.lit(0).cast("long"))
+    """A count column as a long, decimals cut off (``12.7`` is 12); null and what is
+    no plain number are 0."""
+    number = parse_number(_col(c).cast("string"), "decimal(38,6)")
+    return F.coalesce(F.coalesce(number, _col(c).try_cast("double")).try_cast("long"), F.lit(0).cast("long"))
 
 
 def yes_flag(c) -> Column:

@@ -10,15 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.ml import features, models
+from venuelens.ml import backtest, features, models
 from venuelens.operators.relational import content_tag
-from venuelens.plans import business, cleaning, dashboard, fundamentals, measures, reports
+from venuelens.plans import business, cleaning, dashboard, fundamentals, history, measures, reports, reviews, venues
 from venuelens.plans import statistics, studies
 from venuelens.plans.listings import bayesian_scores as _bayesian_scores
 from venuelens.plans.listings import cleaning_audit as _cleaning_audit
 from venuelens.plans.listings import parse_listing_fields as _parse_listing_fields
 from venuelens.session import job_dir
 from venuelens.sources import csv_lines, ingest
+from venuelens.sources.store import publish
 from venuelens.sources.io import Source, load_table, read_first_available
 from venuelens.sources.tables import read_table, table_path
 
@@ -440,6 +441,49 @@ def predict_votes(spark, tables_dir):
     return models.predict_votes(model, read_table(spark, tables_dir, "scoring_scenarios"))
 
 
+def backtest_vote_model(spark, tables_dir):
+    """Error of the deployed model on each delivery after those it was fitted on."""
+    return backtest.backtest_vote_model(_raw(spark, tables_dir), read_table(spark, tables_dir, "listing_dates"))
+
+
+# Venues over time, their competitors and reviews ------------------------------
+
+def _dated(spark, tables_dir):
+    return history.dated_records(_raw(spark, tables_dir), read_table(spark, tables_dir, "listing_dates"))
+
+
+def listing_history(spark, tables_dir):
+    """Merge the delivered records into the stored history of listings."""
+    return history.update_history(spark, job_dir(spark, tables_dir, "listing_history"), _dated(spark, tables_dir))
+
+
+def listing_snapshots_by_venue(spark, tables_dir):
+    return history.listing_snapshots_by_venue(_dated(spark, tables_dir))
+
+
+def closest_competitors(spark, tables_dir):
+    return venues.closest_competitors(_raw(spark, tables_dir))
+
+
+def cuisine_gaps_by_location(spark, tables_dir):
+    return venues.cuisine_gaps_by_location(_raw(spark, tables_dir))
+
+
+def price_elasticity_by_cuisine(spark, tables_dir):
+    return venues.price_elasticity_by_cuisine(_raw(spark, tables_dir))
+
+
+def parse_reviews(spark, tables_dir):
+    """Store the single reviews of all listings, and aside the lists that can't be read."""
+    base = job_dir(spark, tables_dir, "reviews")
+    publish(reviews.malformed_reviews(_raw(spark, tables_dir)), f"{base}/quarantine")
+    return spark.read.parquet(publish(reviews.parse_reviews(_raw(spark, tables_dir)), f"{base}/reviews"))
+
+
+def review_word_ratings(spark, tables_dir):
+    return reviews.review_word_ratings(reviews.parse_reviews(_raw(spark, tables_dir)))
+
+
 # Business queries -----------------------------------------------------------
 
 def _business(name):

@@ -211,8 +211,8 @@ TRAINING_COLUMNS = [
 ]
 
 
-def training_with_medians(raw: DataFrame, strip_commas: bool = True) -> DataFrame:
-    """Training rows with ``rating_median`` and ``cost_median`` attached.
+def training_parsed(raw: DataFrame, strip_commas: bool = True) -> DataFrame:
+    """Voted rows with defaults and parsed numbers, before gaps are filled.
 
     ``strip_commas=False`` parses cost without removing thousands separators,
     so such values are filled with the median instead.
@@ -223,19 +223,37 @@ def training_with_medians(raw: DataFrame, strip_commas: bool = True) -> DataFram
     if not strip_commas:
         cost = F.when(strip(cost_text).rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"), cost)
     voted = fill_defaults(drop_missing(raw, ["votes"]), TRAINING_DEFAULTS, strip_text=True)
-    parsed = voted.select(
+    return voted.select(
         "listing_id", *TRAINING_DEFAULTS,
         parse_rating("rate").alias("clean_rate"), cost.alias("clean_cost"),
         token_count("cuisines", drop_empty=True).alias("cuisine_count"),
         presence_flag("dish_liked").alias("has_dish_liked"), "votes")
-    return (with_global_stats(parsed, F.median("clean_rate").alias("rating_median"),
-                              F.median("clean_cost").alias("cost_median"))
+
+
+_TRAINING_MEDIANS = {"rating_median": "clean_rate", "cost_median": "clean_cost"}
+
+
+def training_medians(parsed: DataFrame) -> DataFrame:
+    """One row with the medians that fill missing ratings and costs."""
+    return parsed.agg(*[F.median(c).alias(name) for name, c in _TRAINING_MEDIANS.items()])
+
+
+def fill_training(rows: DataFrame) -> DataFrame:
+    """Fill ratings and costs from the medians beside them; derive the rest."""
+    return (rows
             .withColumn("clean_rate", F.coalesce("clean_rate", "rating_median"))
             .withColumn("clean_cost", F.coalesce("clean_cost", "cost_median"))
             .withColumn("cost_per_cuisine", cost_per_cuisine("clean_cost", "cuisine_count"))
             .withColumn("label", F.log1p(F.col("votes").cast("double"))))
 
 
+def training_with_medians(raw: DataFrame, strip_commas: bool = True) -> DataFrame:
+    """Training rows with ``rating_median`` and ``cost_median`` attached."""
+    return fill_training(with_global_stats(
+        training_parsed(raw, strip_commas),
+        *[F.median(c).alias(name) for name, c in _TRAINING_MEDIANS.items()]))
+
+
 def clean_training(raw: DataFrame, strip_commas: bool = True) -> DataFrame:
     return training_with_medians(raw, strip_commas).select(*TRAINING_COLUMNS)
 
