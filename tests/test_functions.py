@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from venuelens.functions import (
+    coerce_count,
     avg_half_up, business_model, first_token, grade_band, menu_complexity, parse_cost,
     parse_rating, parse_rating_prefix, parse_rating_suffix, price_tier, rating_tier,
     round_half_even, scale_values, token_count, yes_flag)
@@ -83,3 +84,10 @@ def test_rounding_rules(spark):
 def test_avg_half_up_is_exact(spark, values, expected):
     df = one_column(spark, values).select(F.col("v").cast("decimal(24,6)").alias("v"))
     assert df.agg(avg_half_up("v")).first()[0] == expected
+
+
+def test_counts_written_as_decimals(spark):
+    texts = spark.createDataFrame([("775.0", 775.0), ("12.7", 12.7), ("-3.9", -3.9), (" 8 ", 0.0), ("x", None), ("1e3", float("nan")),
+                                   ("9007199254740993", 1e15)], "text string, number double")
+    found = texts.select(coerce_count("text"), coerce_count("number")).collect()
+    assert [tuple(r) for r in found] == [(775, 775), (12, 12), (-3, -3), (8, 0), (0, 0), (0, 0), (9007199254740993, 10 ** 15)]

@@ -28,6 +28,18 @@ def test_first_available_source_order(spark, sf001, tmp_path):
     assert nothing.columns == LISTING_COLUMNS and nothing.count() == 0
 
 
+def test_table_with_one_damaged_file_is_skipped(spark, sf0001, tmp_path):
+    table = tmp_path / "listings.parquet"
+    raw = spark.read.parquet(table_path(sf0001, "listings"))
+    raw.repartition(3).write.parquet(str(table))
+    part = sorted(table.glob("part-*"))[-1]
+    part.write_bytes(part.read_bytes()[:200])
+    (table / f".{part.name}.crc").unlink(missing_ok=True)
+    good = table_path(sf0001, "listings")
+    assert read_first_available(spark, [Source("table", str(table)), Source("table", good)]).count() == raw.count()
+    assert read_first_available(spark, [Source("table", str(table))]).count() == 0
+
+
 def test_load_table_replaces_content(spark, sf001, tmp_path):
     raw = spark.read.parquet(table_path(sf001, "listings"))
     path = str(tmp_path / "listings_table")

@@ -264,6 +264,14 @@ def test_price_elasticity(spark, tables):
     assert_same_rows(jobs.price_elasticity_by_cuisine(spark, tables).collect(), expected, rel=1e-6, abs_tol=1e-7)
 
 
+def test_search_filters_and_sorts(spark, tables):
+    rows = [r for r in jobs.clean_dashboard(spark, tables).collect()
+            if "biryani" in r.cuisines.lower() and r.clean_rate is not None and r.clean_rate >= 3.5 and r.clean_cost <= 800]
+    rows.sort(key=lambda r: (r.clean_cost, -r.clean_rate, -r.votes, r.listing_id))
+    found = jobs.search_listings(spark, tables).collect()
+    assert [(r.position, r.listing_id) for r in sorted(found)] == [(k, r.listing_id) for k, r in enumerate(rows, 1)]
+
+
 # --- backtest ------------------------------------------------------------
 
 def test_backtest_learns_from_earlier_rows_only(spark):

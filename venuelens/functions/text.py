@@ -64,8 +64,10 @@ def parse_cost_decimal(cost) -> Column:
 def coerce_count(c) -> Column:
     """A count column as a long, decimals cut off (``12.7`` is 12); null and what is
     no plain number are 0."""
-    number = parse_number(_col(c).cast("string"), "decimal(38,6)")
-    return F.coalesce(F.coalesce(number, _col(c).try_cast("double")).try_cast("long"), F.lit(0).cast("long"))
+    exact = "decimal(38,6)"
+    number = F.when(F.typeof(_col(c)) == "string", parse_number(_col(c).cast("string"), exact)).otherwise(
+        _col(c).try_cast(exact))
+    return F.coalesce(number.try_cast("long"), F.lit(0).cast("long"))
 
 
 def yes_flag(c) -> Column:

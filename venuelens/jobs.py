@@ -127,6 +127,13 @@ def explore_listings(spark, tables_dir):
     return dashboard.explore_listings(_dash(spark, tables_dir), EXPLORER_FACETS)
 
 
+def search_listings(spark, tables_dir):
+    """Well-rated places for biryani at up to 800 for two, cheapest first."""
+    return dashboard.search_listings(
+        _dash(spark, tables_dir), contains={"Cuisines": "biryani"},
+        between={"Rating": (3.5, None), "Cost": (None, 800)}, sort=[("Cost", True), ("Rating", False), ("Votes", False)])
+
+
 def compare_restaurants(spark, tables_dir):
     rows = _faceted(spark, tables_dir)
     return dashboard.compare_restaurants(rows, dashboard.most_listed_names(rows, 4))

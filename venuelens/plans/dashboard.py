@@ -152,6 +152,28 @@ def explore_listings(df: DataFrame, facets: Facets, page_size: int = PAGE_SIZE,
         .orderBy("position"))
 
 
+def search_listings(df: DataFrame, contains: dict[str, str] | None = None,
+                    between: dict[str, tuple[float | None, float | None]] | None = None,
+                    sort: Sequence[tuple[str, bool]] = ()) -> DataFrame:
+    """The rows that pass all of the caller's filters, numbered in the caller's order.
+
+    Columns go by the grid's labels.  ``contains`` looks for a text, case ignored;
+    ``between`` sets inclusive bounds, either of which may be None.  ``sort`` lists
+    columns with whether they ascend; missing values come last, ties go to the
+    smaller listing id.  A missing value passes no filter on its column."""
+    columns = {label: F.col(c) for c, label in GRID_LABELS}
+    rows = df
+    for label, text in (contains or {}).items():
+        rows = rows.where(F.lower(columns[label]).contains(text.lower()))
+    for label, (low, high) in (between or {}).items():
+        rows = rows.where(columns[label].isNotNull())
+        for bound, passes in ((low, columns[label].__ge__), (high, columns[label].__le__)):
+            rows = rows if bound is None else rows.where(passes(bound))
+    order = [columns[label].asc_nulls_last() if up else columns[label].desc_nulls_last() for label, up in sort]
+    return row_positions(rows, [*order, F.asc("listing_id")], "position").select(
+        "position", "listing_id", *[F.col(c).alias(label) for c, label in GRID_LABELS])
+
+
 def compare_restaurants(rows: DataFrame, names: DataFrame | Sequence[str]) -> DataFrame:
     """One representative row (smallest listing id) per chosen name.
 

@@ -103,7 +103,9 @@ class Source:
 
 def _read_source(spark: SparkSession, source: Source) -> DataFrame:
     if source.kind == "table":
-        return conform_listings(spark.read.parquet(source.path))
+        # Merging schemas reads the footer of every file, in parallel, so that one
+        # damaged file shows before the source is chosen.
+        return conform_listings(spark.read.option("mergeSchema", "true").parquet(source.path))
     if source.kind == "csv":
         return read_listings_csv(spark, source.path)
     if source.kind == "lines":
@@ -118,8 +120,8 @@ def _read_source(spark: SparkSession, source: Source) -> DataFrame:
 def read_first_available(spark: SparkSession, sources: Sequence[Source]) -> DataFrame:
     """Rows of the first source that exists and can be read.
 
-    A missing path, a corrupt file and a database that does not answer are
-    skipped.  Later sources are never read.  With no usable
+    A missing path, a table with any corrupt file and a database that does not
+    answer are skipped.  Later sources are never read.  With no usable
     source the result is empty with the full listing schema.
     """
     for source in sources:
