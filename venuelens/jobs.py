@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from venuelens.ml import backtest, features, models
 from venuelens.operators.relational import content_tag
-from venuelens.plans import business, cleaning, dashboard, fundamentals, history, measures, reports, reviews, venues
-from venuelens.plans import statistics, studies
+from venuelens.plans import business, cleaning, dashboard, fundamentals, history, market, measures, reports, reviews
+from venuelens.plans import star, statistics, studies, venues
 from venuelens.plans.listings import bayesian_scores as _bayesian_scores
 from venuelens.plans.listings import cleaning_audit as _cleaning_audit
 from venuelens.plans.listings import parse_listing_fields as _parse_listing_fields
@@ -89,6 +89,11 @@ def overview_kpis(spark, tables_dir):
     return dashboard.overview_kpis(_faceted(spark, tables_dir))
 
 
+def dashboard_facet_cube(spark, tables_dir):
+    """Headline figures of every facet selection, ready to look up."""
+    return dashboard.facet_cube(_dash(spark, tables_dir))
+
+
 def overview_insights(spark, tables_dir):
     return dashboard.overview_insights(_faceted(spark, tables_dir))
 
@@ -438,14 +443,26 @@ def train_deployed_model(spark, tables_dir):
         "training_rows long, r2_train double, rmse_train double")
 
 
-def predict_votes(spark, tables_dir):
+def _deployed_model(spark, tables_dir):
     path = _deployed_path(spark, tables_dir)
     try:
-        model = models.load_model(spark, path)
+        return models.load_model(spark, path)
     except models.ModelArtifactMissing:
         train_deployed_model(spark, tables_dir)
-        model = models.load_model(spark, path)
-    return models.predict_votes(model, read_table(spark, tables_dir, "scoring_scenarios"))
+        return models.load_model(spark, path)
+
+
+def predict_votes(spark, tables_dir):
+    return models.predict_votes(_deployed_model(spark, tables_dir), read_table(spark, tables_dir, "scoring_scenarios"))
+
+
+def service_option_gains(spark, tables_dir):
+    """Votes that each listing would gain by online ordering or table booking."""
+    return models.service_option_gains(_deployed_model(spark, tables_dir), clean_training(spark, tables_dir))
+
+
+def scenario_comparables(spark, tables_dir):
+    return market.scenario_comparables(read_table(spark, tables_dir, "scoring_scenarios"), _raw(spark, tables_dir))
 
 
 def backtest_vote_model(spark, tables_dir):
@@ -468,6 +485,23 @@ def listing_snapshots_by_venue(spark, tables_dir):
     return history.listing_snapshots_by_venue(_dated(spark, tables_dir))
 
 
+def market_over_time(spark, tables_dir):
+    return market.market_over_time(_raw(spark, tables_dir), read_table(spark, tables_dir, "listing_dates"))
+
+
+def rating_drift_by_location(spark, tables_dir):
+    """Rating change between the early and the late delivered files, each loaded once."""
+    return market.rating_drift_by_location(ingest_listing_files(spark, tables_dir))
+
+
+def resolve_venues(spark, tables_dir):
+    return venues.resolve_venues(_raw(spark, tables_dir))
+
+
+def load_star_schema(spark, tables_dir):
+    return star.load_star_schema(_raw(spark, tables_dir), job_dir(spark, tables_dir, "star"))
+
+
 def closest_competitors(spark, tables_dir):
     return venues.closest_competitors(_raw(spark, tables_dir))
 
@@ -491,6 +525,14 @@ def review_word_ratings(spark, tables_dir):
     return reviews.review_word_ratings(reviews.parse_reviews(_raw(spark, tables_dir)))
 
 
+REVIEW_QUESTIONS = ["biryani delivery late", "Friendly staff, great coffee", "crowded weekend dinner"]
+
+
+def search_reviews(spark, tables_dir, questions=REVIEW_QUESTIONS):
+    """The reviews that answer each free-text question best."""
+    return reviews.search_reviews(reviews.parse_reviews(_raw(spark, tables_dir)), questions)
+
+
 # Business queries -----------------------------------------------------------
 
 def _business(name):

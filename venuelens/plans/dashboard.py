@@ -68,6 +68,38 @@ def overview_kpis(rows: DataFrame) -> DataFrame:
         conditional_pct(F.col("online_order") == "Yes").alias("delivery_pct"))
 
 
+def facet_cube(rows: DataFrame) -> DataFrame:
+    """``overview_kpis`` of every facet selection that some listing passes; null stands
+    for all values of a facet.
+
+    Listings are summed once per combination of their own choices and the highest
+    rating bound they pass.  Only these sums are repeated for the selections they
+    belong to."""
+    bounds = F.array(*[F.lit(tenths / 10) for tenths in range(10, 51)])
+    answer = lambda c: F.when(F.col(c).isin("Yes", "No"), F.col(c))
+    choices = {"location": F.when(F.col("location") != "Unknown", F.col("location")), "price_tier": F.col("price_tier"),
+               "online_order": answer("online_order"), "book_table": answer("book_table")}
+    own = rows.select(
+        *[c.alias(name) for name, c in choices.items()], "clean_rate", "clean_cost", "votes",
+        (F.col("online_order") == "Yes").alias("delivers"),
+        F.size(F.filter(bounds, lambda b: b <= F.col("clean_rate"))).alias("passed")).where("passed > 0")
+    sums = own.groupBy(*choices, "passed").agg(
+        F.count(F.lit(1)).alias("active_venues"), F.sum("clean_rate").alias("ratings"), F.sum("clean_cost").alias("costs"),
+        F.count("clean_cost").alias("priced"), F.sum("votes").alias("total_votes"), F.count_if("delivers").alias("delivering"))
+    totals = ["active_venues", "ratings", "costs", "priced", "total_votes", "delivering"]
+    for name in choices:  # each sum counts for its own value and for all values
+        both = F.array_distinct(F.array(F.col(name), F.lit(None).cast("string")))
+        sums = sums.withColumn(name, F.explode(both))
+    sums = sums.groupBy(*choices, "passed").agg(*[F.sum(c).alias(c) for c in totals])
+    tenths = F.explode(F.sequence(F.lit(10), F.col("passed") + 9))
+    cube = sums.withColumn("tenths", tenths).groupBy(*choices, "tenths").agg(*[F.sum(c).alias(c) for c in totals])
+    return cube.select(
+        *choices, (F.col("tenths") / F.lit(10)).cast("decimal(2,1)").alias("min_rating"), "active_venues",
+        (F.col("ratings") / F.col("active_venues")).alias("mean_rating"),
+        F.try_divide("costs", "priced").alias("mean_cost"), F.col("total_votes").cast("long").alias("total_votes"),
+        (F.col("delivering") * 100.0 / F.col("active_venues")).alias("delivery_pct"))
+
+
 def overview_insights(rows: DataFrame) -> DataFrame:
     return argmax_keys(rows, "location", {"top_vote_location": F.sum("votes"),
                                           "highest_cost_location": F.avg("clean_cost")})

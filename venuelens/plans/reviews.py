@@ -3,10 +3,13 @@ to the words that mark good and bad ones."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelens.functions.text import PLAIN_NUMBER
+from venuelens.operators.relational import materialize, top_n_per_group
 
 # The text is a list of pairs, ``[('Rated 4.0', 'RATED\n  Good food'), (None, "...")]``.
 # Possessive repeats never go back, so long texts take neither stack nor time for it.
@@ -56,6 +59,11 @@ def parse_reviews(listings: DataFrame) -> DataFrame:
         F.regexp_replace(said, r"\A[ \t\r\n]++|[ \t\r\n]++\z", "").alias("review_text"))
 
 
+def words_of(text: str) -> Column:
+    """Runs of letters, lower-cased, in order."""
+    return F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+"), F.lit(0)), F.lower)
+
+
 def review_word_ratings(reviews: DataFrame) -> DataFrame:
     """Per word the reviews that use it, their mean stars and how far these lie from
     the mean of all rated reviews.
@@ -64,10 +72,47 @@ def review_word_ratings(reviews: DataFrame) -> DataFrame:
     once.  Words are counted within each task before they move, so the commonest
     word costs one row a task."""
     rated = reviews.where("stars is not null").select("url", "stars", "review_text").distinct()
-    words = F.array_distinct(F.transform(
-        F.regexp_extract_all("review_text", F.lit(r"\p{L}+"), F.lit(0)), F.lower))
-    per_word = rated.select("stars", F.explode(words).alias("word")).groupBy("word").agg(
+    per_word = rated.select("stars", F.explode(F.array_distinct(words_of("review_text"))).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_stars"))
     overall = rated.agg(F.avg("stars").alias("overall"))
     return per_word.crossJoin(F.broadcast(overall)).select(
         "word", "reviews", "mean_stars", (F.col("mean_stars") - F.col("overall")).alias("stars_gap"))
+
+
+# Okapi BM25: how soon repeats of a word stop to count, and how much length does.
+REPEATS, LENGTH = 1.2, 0.75
+
+
+def search_reviews(reviews: DataFrame, questions: Sequence[str], k: int = 10) -> DataFrame:
+    """The ``k`` reviews that match each question best, by BM25 over all reviews.
+
+    Venues repeat their reviews in every listing, so equal ones of a venue count
+    once.  Only reviews with a word of some question keep their text for the ranking,
+    and each task passes on at most ``k`` of them per question."""
+    spark = reviews.sparkSession
+    asked = spark.createDataFrame([(q,) for q in dict.fromkeys(questions)], "question string").select(
+        "question", F.array_distinct(words_of("question")).alias("asked"))
+    every = asked.agg(F.array_distinct(F.flatten(F.collect_list("asked"))).alias("any_asked"))
+    once = reviews.groupBy("url", "stars", "review_text").agg(F.min(F.struct("listing_id", "review_no")).alias("first"))
+    worded = once.withColumn("words", words_of("review_text")).crossJoin(F.broadcast(every))
+    hits = F.filter("words", lambda w: F.array_contains("any_asked", w))
+    read = materialize(worded.select("first.*", "stars", "review_text", F.size("words").alias("length"), hits.alias("hits")).withColumn(
+        "review_text", F.when(F.size("hits") > 0, F.col("review_text"))))
+
+    # One row: the number of reviews, their mean length, and per asked word the reviews with it.
+    holding = read.select(F.explode(F.array_distinct("hits")).alias("word")).groupBy("word").count().agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("holding"))
+    totals = read.agg(F.count(F.lit(1)).alias("reviews"), F.avg("length").alias("mean_length")).crossJoin(holding)
+
+    def weight(word: Column) -> Column:
+        uses = F.size(F.filter("hits", lambda w: w == word))
+        n = F.try_element_at("holding", word)
+        rare = F.log(1 + (F.col("reviews") - n + 0.5) / (n + 0.5))
+        relative = 1 - LENGTH + LENGTH * F.col("length") / F.col("mean_length")
+        return F.when(uses > 0, rare * (REPEATS + 1) * uses / (uses + REPEATS * relative)).otherwise(0.0)
+
+    score = F.round(F.aggregate("asked", F.lit(0.0), lambda total, word: total + weight(word)), 6)
+    matches = read.where(F.size("hits") > 0).crossJoin(F.broadcast(asked)).where(
+        F.arrays_overlap("hits", "asked")).crossJoin(F.broadcast(totals)).withColumn("score", score)
+    best = top_n_per_group(matches, ["question"], [F.desc("score"), "listing_id", "review_no"], k, "position")
+    return best.select("question", "position", "listing_id", "review_no", "score", "stars", "review_text")

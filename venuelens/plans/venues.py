@@ -1,6 +1,7 @@
 """Venues against their neighbours: competitors, gaps in supply, price elasticity.
 
-A venue is one listing page (``url``), however often it is listed."""
+A venue is one listing page (``url``), however often it is listed.  Only
+``resolve_venues`` looks further, for venues whose page changed."""
 
 from __future__ import annotations
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from venuelens.functions import cuisine_tokens
 from venuelens.functions.text import strip
+from venuelens.operators.graph import linked_groups
 from venuelens.operators.relational import first_per_key, materialize
 from venuelens.plans.cleaning import clean_dashboard, clean_strict
 
@@ -102,3 +104,28 @@ def price_elasticity_by_cuisine(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("listings"), F.avg("clean_cost").alias("mean_cost"),
         F.when(varied, F.regr_slope(y, x)).alias("elasticity"),
         F.when(varied & (F.min("votes") < F.max("votes")), F.regr_r2(y, x)).alias("r_squared"))
+
+
+def resolve_venues(raw: DataFrame) -> DataFrame:
+    """One venue id for all records of a venue: records with the same page, or the same
+    name and also the same address or a phone number in common, and all that are
+    connected through them."""
+    bare = lambda c: F.lower(F.regexp_replace(c, r"(?U)\s+", ""))
+    filled = lambda c: F.when(c != "", c)
+    page = F.when(bare("url") != "", F.col("url"))
+    numbers = F.transform(F.split("phone", r"[\r\n]+"), lambda n: F.regexp_replace(n, "[^0-9]", ""))
+    records = materialize(raw.select(
+        "listing_id", page.alias("page"), filled(bare("name")).alias("name"), filled(bare("address")).alias("address"),
+        F.array_distinct(F.filter(numbers, lambda n: n != "")).alias("numbers")).dropDuplicates(["listing_id"]))
+    tag = lambda kind, *parts: F.struct(F.lit(kind).alias("kind"), *[p.alias(f"p{k}") for k, p in enumerate(parts)])
+    none = F.lit("")
+    tags = F.concat(
+        F.array(F.when(F.col("page").isNotNull(), tag("page", F.col("page"), none)),
+                F.when(F.col("name").isNotNull() & F.col("address").isNotNull(), tag("address", F.col("name"), F.col("address")))),
+        F.when(F.col("name").isNotNull() & F.col("numbers").isNotNull(), F.transform(
+            "numbers", lambda n: tag("phone", F.col("name"), n))).otherwise(F.array()))
+    tagged = records.select(F.col("listing_id").alias("id"), F.explode_outer(F.array_compact(tags)).alias("tag"))
+    venue_of = linked_groups(tagged).select(F.col("id").alias("listing_id"), F.col("group_id").alias("venue_id"))
+    found = materialize(records.select("listing_id", "page").join(venue_of, "listing_id"))
+    sizes = found.groupBy("venue_id").agg(F.count(F.lit(1)).alias("venue_listings"), F.count_distinct("page").alias("venue_pages"))
+    return found.join(sizes, "venue_id").select("listing_id", "venue_id", "venue_listings", "venue_pages")
