@@ -182,3 +182,14 @@ def test_only_files_of_the_present_input_are_returned(spark, tmp_path):
     assert jobs.ingest_listing_files(spark, folder).count() == 20
     lines.write.mode("overwrite").parquet(f"{folder}/listing_files.parquet")
     assert {r.file_name for r in jobs.ingest_listing_files(spark, folder).collect()} == {"f_20260101.csv"}
+
+
+def test_only_folders_that_hold_the_files_are_opened(spark, tmp_path):
+    lines, target = split_delivery(spark), str(tmp_path / "store")
+    for name in ("f_20260101.csv", "g_20260102.csv", "h_20260103.csv"):
+        ingest.ingest_lines(spark, lines.withColumn("file_name", F.lit(name)), target)
+    wanted = spark.createDataFrame([("g_20260102.csv",), ("new_20260104.csv",)], "file_name string")
+    found = ingest.stored_lines(spark, target, wanted)
+    assert found.count() == lines.count()
+    assert {path.split("batch_dir=")[1][:9] for path in found.inputFiles()} == {"b00000002"}
+    assert ingest.stored_lines(spark, target, wanted.where("file_name like 'new%'")).count() == 0

@@ -3,6 +3,8 @@ the stand-alone queries over the same input."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tests.compare import assert_same_rows
 from venuelens import jobs
 from venuelens.plans import business, studies
@@ -55,3 +57,15 @@ def test_dashboard_refresh_empty_source(spark, tmp_path):
     assert dashboard.overview_insights(stored).first().asDict() == {
         "top_vote_location": "N/A", "highest_cost_location": "N/A"}
     assert dashboard.overview_kpis(stored).first()["active_venues"] == 0
+
+
+def test_dashboard_views_read_the_stored_table(spark, sf0001, tmp_path):
+    folder = str(tmp_path / "tables")
+    listings = spark.read.parquet(f"{sf0001}/listings.parquet")
+    listings.write.parquet(f"{folder}/listings.parquet")
+    first = jobs.overview_kpis(spark, folder).first()
+    assert first == jobs.overview_kpis(spark, sf0001).first()
+    assert all("/dashboard/" in path for path in jobs.locality_hubs(spark, folder).inputFiles())
+    # More listings make a new table.
+    listings.withColumn("listing_id", -F.col("listing_id")).write.mode("append").parquet(f"{folder}/listings.parquet")
+    assert jobs.overview_kpis(spark, folder).first().active_venues == 2 * first.active_venues

@@ -19,7 +19,7 @@ from venuelens.plans.listings import cleaning_audit as _cleaning_audit
 from venuelens.plans.listings import parse_listing_fields as _parse_listing_fields
 from venuelens.session import job_dir
 from venuelens.sources import csv_lines, ingest
-from venuelens.sources.store import publish
+from venuelens.sources.store import current_version, files_tag, publish, read_current
 from venuelens.sources.io import Source, load_table, read_first_available
 from venuelens.sources.tables import read_table, table_path
 
@@ -28,8 +28,17 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "listings")
 
 
+def _dashboard_dir(spark, tables_dir):
+    """Folder of the dashboard table of the present sources."""
+    return job_dir(spark, tables_dir, "dashboard", *[files_tag(spark, s.path) for s in _sources(tables_dir)])
+
+
 def _dash(spark, tables_dir):
-    return cleaning.clean_dashboard(_raw(spark, tables_dir))
+    """The dashboard table as last refreshed; new listings are cleaned and stored first."""
+    base = f"{_dashboard_dir(spark, tables_dir)}/dashboard"
+    if current_version(spark, base) is None:
+        return dashboard_refresh(spark, tables_dir)
+    return read_current(spark, base)
 
 
 def _faceted(spark, tables_dir):
@@ -56,7 +65,7 @@ def clean_market(spark, tables_dir):
 
 
 def clean_dashboard(spark, tables_dir):
-    return _dash(spark, tables_dir)
+    return cleaning.clean_dashboard(_raw(spark, tables_dir))
 
 
 def clean_strict(spark, tables_dir):
@@ -593,4 +602,4 @@ def capstone_model_run(spark, tables_dir):
 
 def dashboard_refresh(spark, tables_dir):
     return studies.dashboard_refresh(spark, _sources(tables_dir),
-                                     job_dir(spark, tables_dir, "dashboard"))
+                                     _dashboard_dir(spark, tables_dir))

@@ -15,6 +15,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from venuelens.operators.relational import content_tag
+
 PREFIX = "v_"
 
 
@@ -68,3 +70,12 @@ def read_current(spark: SparkSession, base: str, schema=None) -> DataFrame:
         raise FileNotFoundError(f"no complete version under {base}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
+
+
+def files_tag(spark: SparkSession, path: str) -> str:
+    """A short name for the files at ``path`` as they are now: it changes when one is
+    added, removed or rewritten.  Their contents are not read."""
+    if not exists(spark, path):
+        return "none"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return content_tag(files.select("path", "length", "modificationTime"))
