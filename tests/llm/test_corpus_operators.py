@@ -236,6 +236,25 @@ def test_exact_duplicates_match_a_plain_grouping(docs, empty):
     assert chunks.exact_duplicates(empty).count() == 0
 
 
+def test_copies_of_common_and_rare_texts_find_their_group(spark, monkeypatch):
+    """One text fills a third of the table, others repeat twice."""
+    monkeypatch.setattr(chunks, "CROWDS", 4)
+    rows = [(k, "common" if k % 3 == 0 else f"pair {k // 6}") for k in range(120)] + [(7, "pair 1")]
+    groups: dict[str, list[int]] = {}
+    for k, text in rows:
+        groups.setdefault(text, []).append(k)
+    found = chunks.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size) for r in found) == sorted(
+        (k, max(groups[t]), len(groups[t])) for k, t in rows)
+
+
+def test_long_texts_are_cut_alike_in_blocks_of_any_size(monkeypatch):
+    data = random.Random(8).randbytes(300_000)
+    whole = chunks.cut_points(data)
+    monkeypatch.setattr(chunks, "BLOCK", 1000)
+    assert chunks.cut_points(data) == whole and len(whole) > 50
+
+
 def test_chunks_follow_content_and_shared_digests_are_told_apart(docs, monkeypatch):
     rng = random.Random(4)
     body = rng.randbytes(60_000).hex()

@@ -29,21 +29,31 @@ REACH = 32
 CUT_BITS = 11
 SHORTEST = 512
 LONGEST = 1 << 16
+BLOCK = 1 << 18
+CROWDS = 256
 _GEAR = np.random.default_rng(3).integers(0, 1 << 32, 256, dtype=np.uint32)
 
 
+def _marks(data: bytes) -> Iterator[int]:
+    """Places after which the rolling hash allows a cut.  Blocks that overlap by the
+    hash's reach keep the memory for a very long text near its own size."""
+    for at in range(0, len(data), BLOCK):
+        start = max(0, at - REACH + 1)
+        total = _GEAR[np.frombuffer(data[start:at + BLOCK], np.uint8)]
+        reach = 1
+        while reach < REACH:  # doubles how many bytes each hash covers
+            wider = total.copy()
+            wider[reach:] += total[:-reach] << np.uint32(reach) if reach < len(total) else np.uint32(0)
+            total, reach = wider, 2 * reach
+        yield from (np.flatnonzero(total[at - start:] >> np.uint32(32 - CUT_BITS) == 0) + at + 1).tolist()
+
+
 def cut_points(data: bytes) -> list[int]:
     """Ends of the chunks of a text, the text's end included."""
     if not data:
         return []
-    total = _GEAR[np.frombuffer(data, np.uint8)]
-    reach = 1
-    while reach < REACH:  # doubles how many bytes each hash covers
-        wider = total.copy()
-        wider[reach:] += total[:-reach] << np.uint32(reach) if reach < len(total) else np.uint32(0)
-        total, reach = wider, 2 * reach
     ends, last = [], 0
-    for end in (np.flatnonzero(total >> np.uint32(32 - CUT_BITS) == 0) + 1).tolist():
+    for end in _marks(data):
         while end - last > LONGEST:
             last += LONGEST
             ends.append(last)
@@ -102,15 +112,24 @@ def _recipes(shared: list[bytes]):
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Per document the one that stays of its group, the group's size and the
-    text's SHA-256."""
+    text's SHA-256.
+
+    A null text equals an empty one, a repeated row counts as one more copy, and an
+    empty table gives no rows.  Texts that fill more than one part in ``CROWDS`` of the
+    table are fewer than ``CROWDS``, and their recipes together are shorter than two
+    texts of mean length.  So their groups go to all tasks and their copies stay where
+    they are.  All others meet their group in a shuffle."""
     texts = docs.select("doc_id", "text")
     shared = shared_digests(texts.select("text").mapInArrow(_contents, "digest binary, chunk binary"))
     recipes = stored(texts.mapInArrow(_recipes(shared),
                                       "doc_id long, recipe binary, text_sha256 string"), "recipes")
     groups = recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     # Only recipes that repeat need to find their group again.
-    repeated = groups.where("group_size > 1")
+    repeated = stored(groups.where("group_size > 1"), "groups")
+    crowd = F.col("group_size") > recipes.count() / CROWDS
+    near = recipes.join(F.broadcast(repeated.where(crowd)), "recipe", "left")
+    apart = near.where("group_size is null").select(*recipes.columns).join(repeated.where(~crowd), "recipe", "left")
     keep = F.coalesce("keep_id", "doc_id")
-    return recipes.join(repeated, "recipe", "left").select(
+    return near.where("group_size is not null").select(*apart.columns).union(apart).select(
         "doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
         F.col("doc_id").eqNullSafe(keep).alias("kept"), "text_sha256")
