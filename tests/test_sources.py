@@ -119,3 +119,13 @@ def test_export_keeps_empty_text_and_null_apart(spark, tmp_path):
     found = {tuple(r) for r in back.select("Restaurant", "Rating", "Votes", "Cost", "Cuisines").collect()}
     assert found == set(rows)
     assert {tuple(r) for r in back.select("Locality", "Booking").collect()} == {("Hub", "")}
+
+
+def test_csv_ids_do_not_depend_on_the_files(spark, tmp_path):
+    rows = spark.range(60).selectExpr("concat('n', id % 50) AS name", "id % 7 AS votes")
+    ids = []
+    for parts in (1, 5):
+        folder = str(tmp_path / f"in{parts}")
+        rows.repartition(parts).write.option("header", True).csv(folder)
+        ids.append(sorted((r.listing_id, r.name, r.votes) for r in read_listings_csv(spark, folder).collect()))
+    assert ids[0] == ids[1] and len({k for k, _, _ in ids[0]}) == 60

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark import cloudpickle
 from pyspark.sql.types import DoubleType
 
+from venuelens.operators.relational import materialize
+
 # The p-value helper runs in Python workers; ship its code with the task so
 # executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -256,7 +258,7 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     Rows are reduced to weighted values once.  These give the quartiles, and
     with them the whiskers and outliers.  Null groups and values are left out.
     """
-    rows = weighted_values(df, value, F.col(by).cast("string")).withColumnRenamed("_g", "group_value")
+    rows = materialize(weighted_values(df, value, F.col(by).cast("string"))).withColumnRenamed("_g", "group_value")
     quart = (rows.groupBy("group_value")
              .agg(F.sum("_w").alias("n"),
                   F.percentile("_v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("_w")).alias("_q"))
@@ -289,7 +291,7 @@ def kde_curves(df: DataFrame, value: str, by: str | None = None, points: int = 2
     fewer than two values or no spread give no rows.
     Returns group, point_no, x, density.
     """
-    weights = weighted_values(df, value, F.col(by) if by else None)
+    weights = materialize(weighted_values(df, value, F.col(by) if by else None))
     stats = bandwidths(weights)
     lo = F.col("_min") - cut * F.col("_h")
     hi = F.col("_max") + cut * F.col("_h")

@@ -18,6 +18,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from venuelens.operators.relational import row_positions
+from venuelens.session import checkpoint_dir
 from venuelens.sources.csv_lines import NULL_TOKENS, accepted_records, parse_listing_lines
 from venuelens.sources.schema import LISTING_COLUMNS, LISTING_SCHEMA, conform_listings
 
@@ -39,8 +41,9 @@ def empty_listings(spark: SparkSession) -> DataFrame:
 def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Listings from a headered CSV folder: quoted fields may hold commas,
     line feeds and doubled quotes; NA-like tokens become null.  All fields
-    are read as text and conformed to the listing schema; rows without an id
-    column get ids from their position."""
+    are read as text and conformed to the listing schema.  Without an id column, rows
+    are numbered in an order that their contents alone decide, so the same rows keep
+    their ids however they are cut into files."""
     raw = (spark.read.option("header", True).option("multiLine", True)
            .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
@@ -48,7 +51,9 @@ def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
     nulled = raw.select(*[F.when(F.col(f"`{c}`").isin(NULL_TOKENS), F.lit(None))
                           .otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns])
     if "listing_id" not in nulled.columns:
-        nulled = nulled.withColumn("listing_id", F.monotonically_increasing_id())
+        checkpoint_dir(spark)
+        values = [F.col(f"`{c}`") for c in nulled.columns]
+        nulled = row_positions(nulled, [F.xxhash64(*values), *values], "listing_id")
     return conform_listings(nulled)
 
 
