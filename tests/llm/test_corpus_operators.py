@@ -139,6 +139,20 @@ def test_chains_of_close_fingerprints_are_linked(spark):
     assert {r.node: r.root for r in simhash.link_fingerprints(table).collect()} == components(rows, 4)
 
 
+def test_no_side_of_a_fingerprint_join_is_gathered_in_one_process(spark, monkeypatch):
+    plans, solve = [], simhash.connected_components
+
+    def seen(links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return solve(links)
+
+    monkeypatch.setattr(simhash, "connected_components", seen)
+    table = spark.createDataFrame([(k, k, 1) for k in range(40)], "print long, node long, size long")
+    groups = simhash.link_fingerprints(simhash.stored(table, "table"))
+    plans.append(groups._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) == 3 and not any("Broadcast" in p for p in plans)
+
+
 def test_one_document_of_each_group_stays(docs, empty, spark):
     kept = simhash.keep_one_of_each_group(docs)
     groups = simhash.near_duplicates(docs).select("component_id").distinct()

@@ -12,6 +12,10 @@ in three and 3 in four.  The first two conditions are looked up as join keys of
 about 26 bits (one side lists the single-bit changes of the second segment); the
 others filter the matches before the full comparison.
 
+Each fingerprint gives up to 70 keys, which its size on disk doesn't show.  The joins
+therefore merge sorted sides: no table is gathered in one process, however small it
+looks.
+
 Copies collapse to one row per fingerprint first.  In a bucket of many close
 fingerprints, everything is first tied to two representatives; pairs are then
 compared only between groups that this left apart, so a crowd of near copies
@@ -130,21 +134,21 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
         F.min_by(own, "node").alias("least"),
         F.max_by(own, F.struct("size", "node")).alias("most"))
     centres = centres.select("key", F.explode(F.array_distinct(F.array("least", "most"))).alias("c"))
-    stars = probe.join(centres, "key").where(
+    stars = probe.join(centres.hint("merge"), "key").where(
         (F.col("node") != F.col("c.node")) & _close(F.col("key"), F.col("print"), F.col("c.print")))
     first = connected_components(stars.select(F.col("node").alias("a"), F.col("c.node").alias("b")))
 
-    grouped = stored(prints.join(first, "node", "left").select(
+    grouped = stored(prints.join(first.hint("merge"), "node", "left").select(
         "print", "node", F.coalesce("root", "node").alias("root")), "groups")
     left = grouped.select(F.explode(_chain_keys(True)).alias("key"),
                           F.col("print").alias("p"), F.col("root").alias("a"))
     right = grouped.select(F.explode(_chain_keys(False)).alias("key"),
                            F.col("print").alias("q"), F.col("root").alias("b"))
-    across = left.join(right, "key").where(
+    across = left.join(right.hint("merge"), "key").where(
         (F.col("a") != F.col("b")) & _close(F.col("key"), F.col("p"), F.col("q")))
     second = connected_components(across.select("a", "b"))
     roots = second.select(F.col("node").alias("root"), F.col("root").alias("top"))
-    return grouped.join(roots, "root", "left").select(
+    return grouped.join(roots.hint("merge"), "root", "left").select(
         "print", "node", F.coalesce("top", "root").alias("root"))
 
 
@@ -154,7 +158,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     distinct = stored(marked.groupBy("print").agg(
         F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("size")), "distinct")
     groups = link_fingerprints(distinct).select("print", F.col("root").alias("component_id"))
-    return marked.join(groups, "print")
+    return marked.join(groups.hint("merge"), "print")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -168,4 +172,4 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     as they came.  Rows that repeat a doc_id stay or go together, and rows
     without one stay."""
     dropped = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
