@@ -12,14 +12,14 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Every node ties its larger neighbours to the least node it sees."""
     both = edges.union(edges.select("root", "node")).toDF("u", "v")
     least = both.groupBy("u").agg(F.min("v").alias("low"))
-    return both.where("v > u").join(least, "u").select(
+    return both.where("v > u").join(least.hint("merge"), "u").select(
         F.col("v").alias("node"), F.least("u", "low").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node ties its smaller neighbours, and itself, to the least one."""
     least = edges.groupBy("node").agg(F.min("root").alias("low"))
-    moved = edges.join(least, "node").select(F.col("root").alias("node"), F.col("low").alias("root"))
+    moved = edges.join(least.hint("merge"), "node").select(F.col("root").alias("node"), F.col("low").alias("root"))
     return moved.where("node > root").union(least.select("node", F.col("low").alias("root")))
 
 
@@ -34,8 +34,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two long columns ``a`` and ``b``.  Large-star and small-star
     steps alternate until nothing changes.  Every step groups with map-side
-    minima and joins one row per node, so a hub with very many links never
-    gathers in one task.  Each round is stored on shared storage.
+    minima and merges one row per node, so a hub with very many links never
+    gathers in one task, nor the nodes in one process.  Each round is stored on shared storage.
     """
     edges = links.where("a <> b").select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
