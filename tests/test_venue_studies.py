@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import defaultdict
 
@@ -234,6 +235,24 @@ def test_competitors_in_one_crowded_locality(spark):
     assert_same_rows(venues.closest_competitors(listings).collect(), expected_competitors(plain))
 
 
+def test_few_menus_are_compared_where_many_venues_are_alike(spark, monkeypatch):
+    """Made-up venues: every menu of three out of twelve cuisines, each under its own name."""
+    menus = list(itertools.combinations([f"Cuisine {c}" for c in "ABCDEFGHIJKL"], 3))
+    rows = [(k, f"u{k}", f"Name {k}", "Centre", ", ".join(m), str(100 * (k % 4 + 1))) for k, m in enumerate(menus)]
+    listings = spark.createDataFrame(rows, "listing_id long, url string, name string, location string, cuisines string, "
+                                           "approx_cost_for_two string")
+    compared, pairs_of = [], venues._menu_pairs
+
+    def seen(*args):
+        compared.append(pairs_of(*args))
+        return compared[-1]
+
+    monkeypatch.setattr(venues, "_menu_pairs", seen)
+    plain = [(u, place, name, float(cost), cuisines(menu)) for _, u, name, place, menu, cost in rows]
+    assert_same_rows(venues.closest_competitors(listings).collect(), expected_competitors(plain))
+    assert compared[0].count() < 30 * len(rows)
+
+
 def test_cuisine_gaps_cover_the_grid(spark, tables):
     offers = {(r.location, c, r.url) for r in once(spark, tables).values() if r.url and r.location for c in cuisines(r.cuisines)}
     everywhere = {u for _, _, u in offers}

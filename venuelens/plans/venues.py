@@ -26,20 +26,53 @@ def _venues(raw: DataFrame) -> DataFrame:
                         _cuisines("cuisines").alias("cuisines"))
 
 
-def _menu_pairs(menus: DataFrame, k: int) -> DataFrame:
+PART = 3
+
+
+def _parts(menu: str) -> F.Column:
+    """All sets of up to ``PART`` cuisines of a menu, and the menu itself, in its order."""
+    after = lambda place: F.slice(menu, place, F.size(menu))
+    pairs = F.flatten(F.transform(menu, lambda a, i: F.transform(after(i + 2), lambda b: F.array(a, b))))
+    triples = F.flatten(F.flatten(F.transform(menu, lambda a, i: F.transform(after(i + 2), lambda b, j: F.transform(
+        after(i + j + 3), lambda c: F.array(a, b, c))))))
+    whole = F.when(F.size(menu) > PART, F.array(F.col(menu))).otherwise(F.slice(F.array(F.col(menu)), 1, 0))
+    return F.concat(F.transform(menu, lambda a: F.array(a)), pairs, triples, whole)
+
+
+def _least_similarity(menus: DataFrame, names: DataFrame, k: int) -> DataFrame:
+    """A similarity that ``k`` venues of any names but one reach, for every menu that
+    has so many.  It follows from counts alone: all menus of up to m cuisines that
+    hold a part of a menu share at least this part with it."""
+    parts = menus.select("location", "menu", F.size("cuisines").alias("size"), F.explode(_parts("cuisines")).alias("part"))
+    others = parts.join(names, "menu").groupBy("location", "part", "size", "name").agg(F.sum("count").alias("n")).groupBy(
+        "location", "part", "size").agg((F.sum("n") - F.max("n")).alias("others"))
+    smaller = Window.partitionBy("location", "part").orderBy("size")
+    enough = others.withColumn("found", F.sum("others").over(smaller)).where(F.col("found") >= k).groupBy(
+        "location", "part").agg(F.min("size").alias("within"))
+    common = F.size("part")
+    return parts.join(enough, ["location", "part"]).groupBy("menu").agg(
+        F.max(common / (F.col("size") + F.col("within") - common)).alias("least"))
+
+
+def _menu_pairs(menus: DataFrame, names: DataFrame, k: int) -> DataFrame:
     """For every menu of a locality (a set of cuisines) the menus to look at, with
-    their similarity: in order, until ``k`` venues of any names but one are found."""
-    index = menus.select("location", "cuisines", "others", F.explode("cuisines").alias("cuisine"))
-    common = index.select("location", "cuisine", "cuisines").join(
-        index.select("location", "cuisine", F.col("cuisines").alias("near"), "others"), ["location", "cuisine"]).groupBy(
-        "location", "cuisines", "near").agg(F.count(F.lit(1)).alias("common"), F.first("others").alias("others"))
-    similarity = F.col("common") / (F.size("cuisines") + F.size("near") - F.col("common"))
-    nearer = Window.partitionBy("location", "cuisines").orderBy(F.desc("similarity")).rangeBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    tier = Window.partitionBy("location", "cuisines", "similarity")
-    found = F.sum("others").over(nearer) - F.sum("others").over(tier)
-    return common.withColumn("similarity", similarity).withColumn("found", found).where(
-        F.col("found") < k).select("location", "cuisines", "near", "similarity")
+    their similarity: all that hold one of the ``k`` most similar venues, whatever
+    name is left out, and few others.
+
+    A menu that is similar enough shares so many cuisines that both have a part of
+    that size.  They meet at the first such part, so each pair comes up once."""
+    seekers = menus.join(_least_similarity(menus, names, k), "menu", "left").withColumn("least", F.coalesce("least", F.lit(0.0)))
+    shared = F.least(F.greatest(F.ceil(F.size("cuisines") * F.col("least") - 1e-9), F.lit(1)), F.lit(PART))
+    seekers = seekers.withColumn("shared", shared).select("*", F.explode(F.filter(
+        _parts("cuisines"), lambda p: F.size(p) == F.col("shared"))).alias("part"))
+    index = menus.select("location", F.col("menu").alias("near"), F.col("cuisines").alias("offer"),
+                         F.explode(_parts("cuisines")).alias("part"))
+    common = F.array_intersect("cuisines", "offer")
+    similarity = F.size(common) / (F.size("cuisines") + F.size("offer") - F.size(common))
+    # Parts outgrow what the menus take on disk, so neither side may be gathered in one process.
+    return seekers.join(index.hint("merge"), ["location", "part"]).where(
+        (F.slice(common, 1, F.size("part")) == F.col("part")) & (similarity >= F.col("least"))).select(
+        "menu", "near", similarity.alias("similarity"))
 
 
 def closest_competitors(raw: DataFrame, k: int = 5) -> DataFrame:
@@ -49,10 +82,12 @@ def closest_competitors(raw: DataFrame, k: int = 5) -> DataFrame:
     Venues with the same cuisines and cost share a shelf, and have the same
     competitors but for those of their own name.  So shelves are compared, not
     venues, and each shelf passes on at most ``2 * k`` venues, ``k`` of a name: any
-    venue finds ``k`` of other names among them.  The work of a crowded locality is
+    venue finds ``k`` of other names among them.  The same holds for all shelves of one
+    cost that are equally similar to a menu.  The work of a crowded locality is
     spread over its cuisines, menus and costs."""
     venues = materialize(_venues(raw).where(F.size("cuisines") > 0))
-    place = ["location", "cuisines", "clean_cost"]
+    menus = materialize(venues.select("location", "cuisines").distinct().withColumn("menu", F.monotonically_increasing_id()))
+    venues = materialize(venues.join(menus, ["location", "cuisines"]).select("menu", "clean_cost", "name", "url"))
 
     def enough(rows: DataFrame, keys: list[str], order: list) -> DataFrame:
         """The first ``2 * k`` rows of each key, at most ``k`` of a name."""
@@ -61,14 +96,15 @@ def closest_competitors(raw: DataFrame, k: int = 5) -> DataFrame:
         return of_name.withColumn("nth", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(
             F.col("nth") <= 2 * k).drop("nth")
 
-    shelves = materialize(enough(venues, place, ["url"]).select(
-        "location", F.col("cuisines").alias("near"), F.col("clean_cost").alias("cost"), "name", "url"))
-    names = venues.groupBy("location", "cuisines", "name").count()
-    menus = names.groupBy("location", "cuisines").agg((F.sum("count") - F.max("count")).alias("others"))
-    seekers = venues.select(*place).distinct().join(_menu_pairs(materialize(menus), k), ["location", "cuisines"])
-    offers = seekers.join(shelves, ["location", "near"]).withColumn("cost_difference", F.abs(F.col("clean_cost") - F.col("cost")))
-    order = [F.desc("similarity"), "cost_difference", "url"]
-    best = enough(offers, place, order).select(
+    shelves = enough(venues, ["menu", "clean_cost"], ["url"]).select(
+        F.col("menu").alias("near"), F.col("clean_cost").alias("cost"), "name", "url")
+    names = venues.groupBy("menu", "name").count()
+    offers = materialize(enough(_menu_pairs(menus, names, k).join(shelves, "near").drop("near"),
+                                ["menu", "similarity", "cost"], ["url"]))
+    place = ["menu", "clean_cost"]
+    choices = venues.select(*place).distinct().join(offers, "menu").withColumn(
+        "cost_difference", F.abs(F.col("clean_cost") - F.col("cost")))
+    best = enough(choices, place, [F.desc("similarity"), "cost_difference", "url"]).select(
         *place, F.struct("name", "similarity", "cost_difference", F.col("url").alias("competitor_url")).alias("c"))
     own = venues.join(best, place).where(F.col("name") != F.col("c.name"))
     position = F.row_number().over(Window.partitionBy("url").orderBy(
