@@ -367,6 +367,17 @@ def test_grammar_round_trip(ids):
     assert 2 not in rules and (len(ids) < 500 or 2 in ids or len(body) < len(ids) / 4)
 
 
+def test_grammar_leaves_no_pair_twice():
+    """A rare passage that comes twice between random ids, and runs of one id."""
+    rng = np.random.default_rng(3)
+    passage = rng.integers(3, 9000, 400)
+    ids = np.concatenate([rng.integers(3, 9000, 500), passage, [2], [7] * 9, [2], rng.integers(3, 9000, 500), passage])
+    body, rules = grammar.compress(ids.astype(np.uint32), 9000, 2)
+    assert grammar.Decoder(rules, grammar.expansion_lengths(rules, 9000), 9000).expand(body).tolist() == ids.tolist()
+    pairs = [p for p in zip(body.tolist(), body[1:].tolist()) if 2 not in p and p[0] != p[1]]
+    assert len(set(pairs)) == len(pairs) and len(body) < 1050
+
+
 # --- shards --------------------------------------------------------------
 
 def test_shards_are_even_and_keep_every_row(spark, docs, tmp_path):

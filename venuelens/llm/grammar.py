@@ -1,8 +1,8 @@
 """Grammar compression of token-id sequences (Re-Pair, many pairs a pass).
 
-Each pass counts neighbouring pairs of frequent symbols, gives the most
-frequent ones a new symbol (a nonterminal) and replaces them left to right.
-A later pass may pair nonterminals again.  The rules and the length that each
+Each pass counts all neighbouring pairs of symbols and gives those that repeat a
+new symbol (a nonterminal).  Where two of them overlap, the more frequent one
+wins.  Passes go on until no pair occurs twice.  The rules and the length that each
 symbol expands to are kept, so any part of the body can be decoded alone.
 """
 
@@ -10,10 +10,6 @@ from __future__ import annotations
 
 import numpy as np
 
-PASSES = 6
-PAIRS = 2048
-FREQUENT = 1 << 9
-LEAST = 8
 _SLICE = 1 << 20
 
 
@@ -29,48 +25,61 @@ def gather(index: np.ndarray, starts: np.ndarray, lengths: np.ndarray, flat: np.
     return np.concatenate(parts) if parts else flat[:0]
 
 
+def _ranks(codes: np.ndarray) -> np.ndarray:
+    """For each code, 0 if it occurs once, else its place among those that repeat: the
+    more frequent, the higher."""
+    order = np.argsort(codes)
+    ordered = codes[order]
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    counts = np.diff(starts, append=len(codes))
+    repeated = np.flatnonzero(counts > 1)
+    rank = np.zeros(len(counts), np.int32)
+    rank[repeated[np.argsort(counts[repeated], kind="stable")]] = np.arange(1, len(repeated) + 1)
+    out = np.empty(len(codes), np.int32)
+    out[order] = np.repeat(rank, counts)
+    return out
+
+
 def compress(ids: np.ndarray, first_symbol: int, barrier: int) -> tuple[np.ndarray, np.ndarray]:
     """Body and rules (one pair of symbols per row) of a sequence.
 
     Symbols from ``first_symbol`` on are nonterminals; rule k defines symbol
     ``first_symbol + k``.  The id ``barrier`` never takes part in a pair, so
     what it ends can be cut out of the body."""
-    body, rules = ids.astype(np.int32), []
-    symbols = first_symbol
-    for _ in range(PASSES):
-        if len(body) < 2:
-            break
-        counts = np.bincount(body, minlength=symbols)
-        counts[barrier] = 0
-        top = np.argsort(-counts, kind="stable")[:FREQUENT]
-        top = top[counts[top] > 0]
-        rank = np.full(symbols, -1, np.int32)
-        rank[top] = np.arange(len(top), dtype=np.int32)
-        place = rank[body]
-        rare = FREQUENT * FREQUENT
-        code = place[:-1] * FREQUENT + place[1:]
-        code[(place[:-1] < 0) | (place[1:] < 0)] = rare
-        seen = np.bincount(code, minlength=rare + 1)[:rare]
-        likely = np.flatnonzero(seen >= LEAST)
-        chosen = likely[np.argsort(-seen[likely], kind="stable")[:PAIRS]]
+    body, rules, symbols = ids.astype(np.int64), [np.zeros((0, 2), np.int64)], first_symbol
+    # Places whose pair may repeat.  A pair met once never comes back: new ones hold new symbols.
+    at = np.flatnonzero((body[:-1] != barrier) & (body[1:] != barrier))
+    while len(at):
+        left, right = body[at], body[at + 1]
+        # In a run of one symbol, every other pair counts; the rest overlap with them.
+        same, order = left == right, np.arange(len(at))
+        joined = same & np.append(False, same[:-1] & (np.diff(at) == 1))
+        counted = (order - np.maximum.accumulate(np.where(joined, 0, order))) % 2 == 0
+        rank = np.zeros(len(body) + 1, np.int32)  # the last one stands before the first
+        rank[at[counted]] = _ranks(left[counted] << 32 | right[counted])
+        here = rank[at]
+        chosen = at[(here > rank[at - 1]) & (here > rank[at + 1])]
+        # The highest rank wins everywhere, so each pass replaces at least one pair.
+        uses = np.bincount(rank[chosen])
+        chosen = chosen[uses[rank[chosen]] > 1]
         if not len(chosen):
             break
-        symbol = np.zeros(rare + 1, np.int32)
-        symbol[chosen] = symbols + np.arange(len(chosen), dtype=np.int32)
-        new = symbol[code]
-        at = np.flatnonzero(new)
-        # Of neighbouring matches, which overlap, take every other one.
-        order = np.arange(len(at))
-        head = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, order, 0))
-        at = at[(order - head) % 2 == 0]
-        body[at] = new[at]
+        used, first, number = np.unique(rank[chosen], return_index=True, return_inverse=True)
+        rules.append(np.stack([body[chosen[first]], body[chosen[first] + 1]], axis=1))
+        alive = np.zeros(len(body) + 1, bool)
+        alive[at] = (here > 0) | ~counted
+        alive[chosen] = alive[chosen - 1] = True
+        alive[chosen + 1] = False
+        body[chosen] = symbols + number
         keep = np.ones(len(body), bool)
-        keep[at + 1] = False
-        body = body[keep]
-        rules.append(np.stack([top[chosen // FREQUENT], top[chosen % FREQUENT]], axis=1))
-        symbols += len(chosen)
-    made = np.concatenate(rules) if rules else np.zeros((0, 2))
-    return body.astype(np.uint32), made.astype(np.uint32)
+        keep[chosen + 1] = False
+        # What followed a replaced pair now follows its symbol.
+        body, alive = body[keep], alive[:-1][keep]
+        symbols += len(used)
+        alive[-1:] = False
+        at = np.flatnonzero(alive)
+        at = at[(body[at] != barrier) & (body[at + 1] != barrier)]
+    return body.astype(np.uint32), np.concatenate(rules).astype(np.uint32)
 
 
 def expansion_lengths(rules: np.ndarray, first_symbol: int) -> np.ndarray:

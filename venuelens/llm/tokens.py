@@ -153,17 +153,25 @@ class WordEncoder:
         return ids, np.diff(ends[bounds])
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as all their lowest bytes, then the next: these shrink better in files."""
+    return numbers.astype("<u4").reshape(-1, 1).view(np.uint8).T.tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").reshape(-1)
+
+
 def _pack(part: int, first: int, doc_ids: list, ids: np.ndarray, counts: np.ndarray,
           vocabulary: int) -> pa.RecordBatch:
     body, rules = grammar.compress(ids, vocabulary, END_ID)
     lengths = grammar.expansion_lengths(rules, vocabulary)
-    width = np.uint16 if vocabulary + len(rules) <= 1 << 16 else np.uint32
     # Each document's symbols end where its ids end: the end id is never paired.
     sizes = np.concatenate([np.ones(vocabulary, np.int64), lengths])[body]
     symbols = np.diff(np.searchsorted(np.cumsum(sizes), np.cumsum(counts)) + 1, prepend=0)
     row = {"part": part, "first": first, "doc_ids": doc_ids, "id_counts": counts.tolist(),
-           "symbol_counts": symbols.tolist(), "vocabulary": vocabulary, "rules": rules.tobytes(),
-           "lengths": lengths.tobytes(), "body": body.astype(width).tobytes()}
+           "symbol_counts": symbols.tolist(), "vocabulary": vocabulary, "rules": _planes(rules.T),
+           "lengths": _planes(lengths), "body": _planes(body)}
     return pa.RecordBatch.from_pylist([row], schema=_ARROW)
 
 
@@ -217,10 +225,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str) -> None:
 
 
 def _decoder(row: dict) -> tuple[grammar.Decoder, np.ndarray]:
-    rules = np.frombuffer(row["rules"], np.uint32).reshape(-1, 2)
-    lengths = np.frombuffer(row["lengths"], np.uint32)
-    width = np.uint16 if row["vocabulary"] + len(rules) <= 1 << 16 else np.uint32
-    return grammar.Decoder(rules, lengths, row["vocabulary"]), np.frombuffer(row["body"], width)
+    rules = _numbers(row["rules"]).reshape(2, -1).T
+    return grammar.Decoder(rules, _numbers(row["lengths"]), row["vocabulary"]), _numbers(row["body"])
 
 
 def decode_document(row: dict, place: int) -> np.ndarray:
