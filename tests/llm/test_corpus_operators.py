@@ -223,6 +223,25 @@ def test_items_are_found_in_any_surroundings(spark, size):
     assert {r.doc_id for r in decontamination.find_leaks(docs, bench).collect()} == want
 
 
+def test_paraphrases_are_found_in_the_latent_space(spark, monkeypatch):
+    """Without the search by rare words; the texts are random words."""
+    rng = random.Random(5)
+    words = ["".join(rng.choice("abcdefghijkl") for _ in range(rng.randint(3, 8))) for _ in range(3000)]
+    some = lambda n: [rng.choice(words) for _ in range(n)]
+    item, rows = some(40), [(k, " ".join(some(300))) for k in range(200)]
+    for k in range(200, 220):
+        passage = [w if rng.random() < 0.9 else rng.choice(words) for w in item]
+        rows.append((k, " ".join([*some(k % 70), *passage, *some(90)])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    lists = docs.select("doc_id", decontamination.hashed_words(F.col("text")).alias("words"))
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    space, seen = decontamination.latent_space(lists)
+    monkeypatch.setattr(decontamination._Places, "find", lambda *_: iter(()))
+    search = decontamination._search(decontamination.benchmark_items(bench), space, seen)
+    found = [row["doc_id"] for batch in search(iter(lists.toArrow().to_batches())) for row in batch.to_pylist()]
+    assert sorted(found) == list(range(200, 220))
+
+
 def test_short_items_and_items_without_spaces_are_found(spark):
     """Questions and texts are made up for the test."""
     items = ["Who wrote Faust? Goethe.", "中国最长的河流是哪一条？长江。", "日本で一番高い山は何ですか。富士山です。",

@@ -7,14 +7,18 @@
    matrix's own.  The leading eighth of the vectors is left out: it tells the
    language of a passage, not its content.  Tasks send sketches of a fixed size, so the driver receives
    ``BUCKETS`` rows at any scale.
-3. An item counts as held where the longest common subsequence has ``SURE`` of
+3. Windows of every document are compared with the items by cosine in that space.
+   An item of n words is sought in windows of the next power of two, half
+   overlapping; those at ``COSINE`` or above are read word by word.
+4. An item counts as held where the longest common subsequence has ``SURE`` of
    its words, or ``LIKELY`` of them together with the answer (the item's last
-   sentence).  Such a stretch must hold some of any large enough choice of the
-   item's words.  So only the item's rarest words are looked up, and stretches
-   of up to ``STRETCH`` times its length with enough of them are compared word by
-   word.  No match of that length is lost, whatever surrounds it.
-4. The cosine in the latent space tells how close the words found at that place
-   are to the item as a whole.
+   sentence), in a stretch of up to ``STRETCH`` times its length.
+5. Foreign or repeated words around a match lower the cosine of its window.  But
+   a stretch that counts must hold some of any large enough choice of the item's
+   words.  So stretches with enough of the item's rarest words are read as well, and
+   no match is lost, whatever surrounds it.
+6. The cosine reported tells how close the words found at that place are to the
+   item as a whole.
 
 Items are a stated query set: they are compared with all rows in blocks of
 ``ITEMS``.  Defined results: items under ``SHORTEST`` words are reported
@@ -46,6 +50,9 @@ SURE = 0.75
 LIKELY = 0.6
 ANSWER = 0.9
 STRETCH = 2
+COSINE = 0.5
+BLOCK = 8
+_SPAN = 1 << 18
 ITEMS = 4096
 
 
@@ -168,6 +175,44 @@ def _cosine(a: np.ndarray, b: np.ndarray) -> float:
     return float(a @ b / max(np.linalg.norm(a) * np.linalg.norm(b), 1e-6))
 
 
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-6)
+
+
+class _Windows:
+    """Where windows of texts are close to items in the latent space."""
+
+    def __init__(self, items: list[Item], space: np.ndarray):
+        self.space = space
+        self.scales: dict[int, list[int]] = {}
+        for k, item in enumerate(items):
+            if not item.short:
+                self.scales.setdefault(max(2 * BLOCK, 1 << (len(item.words) - 1).bit_length()), []).append(k)
+        self.vectors = _unit(np.stack([space[np.array(i.words) % BUCKETS].sum(axis=0) for i in items]))
+
+    def find(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Document, item, and where the window starts and ends.  Texts are read in
+        spans, which bounds memory; what a cut parts is left to the rare words."""
+        for at in range(0, len(words) if self.scales else 0, _SPAN):
+            part = words[at:at + _SPAN]
+            inner = offsets[(offsets > at) & (offsets < at + len(part))] - at
+            edges = np.unique(np.concatenate([[0], inner, [len(part)]]))
+            blocks = -(-np.diff(edges) // BLOCK)
+            ends = np.cumsum(blocks)
+            place = np.arange(ends[-1]) - np.repeat(ends - blocks, blocks)
+            starts = np.repeat(edges[:-1], blocks) + BLOCK * place
+            sums = np.zeros((len(starts) + 1, self.space.shape[1]))
+            np.cumsum(np.add.reduceat(self.space[part % BUCKETS], starts), axis=0, dtype=float, out=sums[1:])
+            last, starts = np.repeat(ends, blocks), np.append(starts, len(part))
+            for width, mine in self.scales.items():
+                first = np.flatnonzero(place % (width // BLOCK // 2) == 0)
+                end = np.minimum(first + width // BLOCK, last[first])
+                close = _unit((sums[end] - sums[first]).astype(np.float32)) @ self.vectors[mine].T
+                for w, q in zip(*(x.tolist() for x in np.nonzero(close >= COSINE))):
+                    start = at + int(starts[first[w]])
+                    yield int(np.searchsorted(offsets, start, "right")) - 1, mine[q], start, at + int(starts[end[w]])
+
+
 class _Places:
     """Where texts hold enough of the items' rare words."""
 
@@ -214,15 +259,27 @@ def _search(items: list[Item], space: np.ndarray, seen: np.ndarray):
     """Task that finds the items in its documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = _Places(items, seen)
+        windows, places = _Windows(items, space), _Places(items, seen)
         masks = [(_masks(i.words), _masks(i.answer)) for i in items]
         for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):
             words, offsets = _lists(batch)
             found, done = {}, (-1, -1, 0)
+            for doc, k, start, end in windows.find(words, offsets):
+                if (doc, k) in found and found[doc, k]["common"] == 1:
+                    continue
+                reach = STRETCH * len(items[k].words)
+                low = max(offsets[doc], start - max(0, reach - (end - start)) // 2)
+                near = words[low:min(offsets[doc + 1], low + reach)]
+                held = [p for p, w in enumerate(near.tolist()) if w in masks[k][0]]
+                if held:
+                    rarest = low + min(held, key=lambda p: seen[near[p] % BUCKETS])
+                    _check(items[k], masks[k], (doc, k), near.tolist(), rarest, words, offsets, space, found)
             for doc, k, first, last in places.find(words, offsets):
                 reach = STRETCH * len(items[k].words)
                 if (doc, k) == done[:2] and first + reach <= done[2]:
                     continue
+                if (doc, k) in found and found[doc, k]["common"] == 1:
+                    continue
                 # Read a little further, so that the next few places need no look of their own.
                 end = min(offsets[doc + 1], first + reach + len(items[k].words) // 4)
                 done = doc, k, end if end < offsets[doc + 1] else end + reach
