@@ -11,6 +11,7 @@ import textwrap
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -366,6 +367,17 @@ def test_token_files_hold_what_the_tokenizer_gives(docs, empty, tokenizer_dir):
     assert tokens.encode_documents(empty).count() == 0
 
 
+def test_variants_of_a_word_share_its_encoding(tokenizer_dir):
+    """Capitals, accents and signs after a word cost no further calls of the tokenizer."""
+    encoder = tokens.WordEncoder(tokens.tokenizer_text())
+    # Made up for the test: one word in three spellings, with signs after it.
+    words = [word + sign for word in ("École", "école", "ÉCOLE") for sign in ("", "!", "...", "###", "$$$")]
+    ids, counts = encoder.encode(pa.array(words))
+    want = [encoder.tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    assert ids.tolist() == [i for each in want for i in each] and counts.tolist() == [len(each) for each in want]
+    assert len(encoder.known.lengths) == 6
+
+
 def test_single_documents_decode_alone(docs, tokenizer_dir):
     encoder = tokens.WordEncoder(tokens.tokenizer_text())
     for row in tokens.token_shards(docs, tokens.tokenizer_text()).collect():

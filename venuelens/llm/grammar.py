@@ -25,60 +25,89 @@ def gather(index: np.ndarray, starts: np.ndarray, lengths: np.ndarray, flat: np.
     return np.concatenate(parts) if parts else flat[:0]
 
 
-def _ranks(codes: np.ndarray) -> np.ndarray:
+def _ordered(codes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of ``width`` bits in ascending order, and where each stood."""
+    bits = len(codes).bit_length()
+    if width + bits > 63:
+        order = np.argsort(codes)
+        return codes[order], order
+    # Codes and places sort several times faster as one number.
+    both = codes << bits | np.arange(len(codes))
+    both.sort()
+    return both >> bits, both & ((1 << bits) - 1)
+
+
+def _ranks(codes: np.ndarray, width: int) -> np.ndarray:
     """For each code, 0 if it occurs once, else its place among those that repeat: the
     more frequent, the higher."""
-    order = np.argsort(codes)
-    ordered = codes[order]
-    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    ordered, order = _ordered(codes, width)
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
     counts = np.diff(starts, append=len(codes))
     repeated = np.flatnonzero(counts > 1)
     rank = np.zeros(len(counts), np.int32)
-    rank[repeated[np.argsort(counts[repeated], kind="stable")]] = np.arange(1, len(repeated) + 1)
+    # Short numbers are sorted digit by digit.
+    common = np.minimum(counts[repeated], 65535).astype(np.uint16)
+    rank[repeated[np.argsort(common, kind="stable")]] = np.arange(1, len(repeated) + 1)
     out = np.empty(len(codes), np.int32)
     out[order] = np.repeat(rank, counts)
     return out
 
 
+def _overlapping(places: np.ndarray) -> np.ndarray:
+    """Every other place of each run of neighbours, from its second on."""
+    order = np.arange(len(places))
+    first = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) == 1, 0, order))
+    return places[(order - first) % 2 == 1]
+
+
 def compress(ids: np.ndarray, first_symbol: int, barrier: int) -> tuple[np.ndarray, np.ndarray]:
     """Body and rules (one pair of symbols per row) of a sequence.
 
     Symbols from ``first_symbol`` on are nonterminals; rule k defines symbol
     ``first_symbol + k``.  The id ``barrier`` never takes part in a pair, so
     what it ends can be cut out of the body."""
-    body, rules, symbols = ids.astype(np.int64), [np.zeros((0, 2), np.int64)], first_symbol
+    body, rules, symbols = ids.astype(np.int32), [np.zeros((0, 2), np.int32)], first_symbol
     # Places whose pair may repeat.  A pair met once never comes back: new ones hold new symbols.
-    at = np.flatnonzero((body[:-1] != barrier) & (body[1:] != barrier))
-    while len(at):
+    alive = np.ones(len(body), bool)
+    while len(body):
+        free = body != barrier
+        alive[:-1] &= free[:-1] & free[1:]
+        alive[-1] = False
+        at = np.flatnonzero(alive)
         left, right = body[at], body[at + 1]
         # In a run of one symbol, every other pair counts; the rest overlap with them.
-        same, order = left == right, np.arange(len(at))
-        joined = same & np.append(False, same[:-1] & (np.diff(at) == 1))
-        counted = (order - np.maximum.accumulate(np.where(joined, 0, order))) % 2 == 0
-        rank = np.zeros(len(body) + 1, np.int32)  # the last one stands before the first
-        rank[at[counted]] = _ranks(left[counted] << 32 | right[counted])
-        here = rank[at]
-        chosen = at[(here > rank[at - 1]) & (here > rank[at + 1])]
+        skipped = _overlapping(at[left == right])
+        if len(skipped):
+            alive[skipped] = False
+            counted = alive[at]
+            at, left, right = at[counted], left[counted], right[counted]
+        if not len(at):
+            break
+        width = symbols.bit_length()
+        rank = np.zeros(len(body) + 2, np.int32)  # with one place before the first and one after the last
+        rank[at + 1] = _ranks(left.astype(np.int64) << width | right, 2 * width)
+        here = rank[1:-1]
+        chosen = np.flatnonzero((here > rank[:-2]) & (here > rank[2:]))
         # The highest rank wins everywhere, so each pass replaces at least one pair.
-        uses = np.bincount(rank[chosen])
-        chosen = chosen[uses[rank[chosen]] > 1]
+        uses = np.bincount(here[chosen])
+        chosen = chosen[uses[here[chosen]] > 1]
         if not len(chosen):
             break
-        used, first, number = np.unique(rank[chosen], return_index=True, return_inverse=True)
-        rules.append(np.stack([body[chosen[first]], body[chosen[first] + 1]], axis=1))
-        alive = np.zeros(len(body) + 1, bool)
-        alive[at] = (here > 0) | ~counted
-        alive[chosen] = alive[chosen - 1] = True
-        alive[chosen + 1] = False
+        used = np.flatnonzero(uses > 1)
+        uses[used] = np.arange(len(used))
+        number = uses[here[chosen]]
+        example = np.empty(len(used), np.int64)
+        example[number] = chosen
+        rules.append(np.stack([body[example], body[example + 1]], axis=1))
+        alive = here > 0
+        alive[skipped] = alive[chosen] = True
+        alive[chosen[chosen > 0] - 1] = True
         body[chosen] = symbols + number
         keep = np.ones(len(body), bool)
         keep[chosen + 1] = False
         # What followed a replaced pair now follows its symbol.
-        body, alive = body[keep], alive[:-1][keep]
+        body, alive = body[keep], alive[keep]
         symbols += len(used)
-        alive[-1:] = False
-        at = np.flatnonzero(alive)
-        at = at[(body[at] != barrier) & (body[at + 1] != barrier)]
     return body.astype(np.uint32), np.concatenate(rules).astype(np.uint32)
 
 
