@@ -409,6 +409,16 @@ def test_grammar_leaves_no_pair_twice():
     assert len(set(pairs)) == len(pairs) and len(body) < 1050
 
 
+def test_block_sums_of_texts_of_any_length():
+    """Whole blocks, short last ones and single words add up word by word."""
+    rng = np.random.default_rng(5)
+    space = rng.normal(size=(decontamination.BUCKETS, 6)).astype(np.float32)
+    item = decontamination.Item(1, tuple(range(20)), (1,))
+    starts, words = np.array([0, 8, 16, 17, 25, 28]), rng.integers(0, decontamination.BUCKETS, 36)
+    found = decontamination._Windows([item], space)._blocks(np.append(words, decontamination.BUCKETS), starts)
+    assert np.allclose(found, [space[words[a:b]].sum(axis=0) for a, b in zip(starts, [*starts[1:], 36])], atol=1e-5)
+
+
 # --- shards --------------------------------------------------------------
 
 def test_shards_are_even_and_keep_every_row(spark, docs, tmp_path):

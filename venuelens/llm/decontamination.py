@@ -95,7 +95,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = int(passage[-1]) + 1 if len(passage) else 0
         column, sign = random.integers(0, RANK, total), random.choice([-1.0, 1.0], total)
         for at in range(0, len(words), 1 << 20):
-            pairs = np.unique(passage[at:at + (1 << 20)] * BUCKETS + words[at:at + (1 << 20)] % BUCKETS)
+            pairs = np.sort(passage[at:at + (1 << 20)] * BUCKETS + words[at:at + (1 << 20)] % BUCKETS)
+            pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])]
             row, bucket = pairs // BUCKETS, pairs % BUCKETS
             seen += np.bincount(bucket, minlength=BUCKETS)
             sums += np.bincount(bucket * RANK + column[row], weights=sign[row], minlength=BUCKETS * RANK)
@@ -183,13 +184,20 @@ class _Windows:
     """Where windows of texts are close to items in the latent space."""
 
     def __init__(self, items: list[Item], space: np.ndarray):
-        self.space = space
+        self.space = np.append(space, np.zeros_like(space[:1]), axis=0)  # the last row fills short blocks
         self.scales: dict[int, list[int]] = {}
         for k, item in enumerate(items):
             if not item.short:
                 self.scales.setdefault(max(2 * BLOCK, 1 << (len(item.words) - 1).bit_length()), []).append(k)
         self.vectors = _unit(np.stack([space[np.array(i.words) % BUCKETS].sum(axis=0) for i in items]))
 
+    def _blocks(self, buckets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Sums over blocks of up to ``BLOCK`` words; the last bucket belongs to none."""
+        sizes, total = np.diff(starts, append=len(buckets) - 1), self.space[buckets[starts]]
+        for nth in range(1, BLOCK):
+            total += self.space[buckets[np.where(nth < sizes, starts + nth, -1)]]
+        return total
+
     def find(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Document, item, and where the window starts and ends.  Texts are read in
         spans, which bounds memory; what a cut parts is left to the rare words."""
@@ -202,7 +210,7 @@ class _Windows:
             place = np.arange(ends[-1]) - np.repeat(ends - blocks, blocks)
             starts = np.repeat(edges[:-1], blocks) + BLOCK * place
             sums = np.zeros((len(starts) + 1, self.space.shape[1]))
-            np.cumsum(np.add.reduceat(self.space[part % BUCKETS], starts), axis=0, dtype=float, out=sums[1:])
+            np.cumsum(self._blocks(np.append(part % BUCKETS, BUCKETS), starts), axis=0, dtype=float, out=sums[1:])
             last, starts = np.repeat(ends, blocks), np.append(starts, len(part))
             for width, mine in self.scales.items():
                 first = np.flatnonzero(place % (width // BLOCK // 2) == 0)
