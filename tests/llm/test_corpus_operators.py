@@ -8,6 +8,7 @@ import os
 import random
 import re
 import textwrap
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -398,6 +399,21 @@ def test_grammar_round_trip(ids):
     assert 2 not in rules and (len(ids) < 500 or 2 in ids or len(body) < len(ids) / 4)
 
 
+def test_decoding_copies_takes_memory_for_the_ids_alone():
+    """Copies side by side nest rules deeply; unfolding each rule for itself took far more."""
+    once = np.random.default_rng(5).integers(3, 9000, 50_000).astype(np.uint32)
+    ids = np.concatenate([once, once])
+    body, rules = grammar.compress(ids, 9000, 2)
+    lengths = grammar.expansion_lengths(rules, 9000)
+    tracemalloc.start()
+    try:
+        found = grammar.Decoder(rules, lengths, 9000).expand(body)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (found == ids).all() and peak < 40 * len(ids)
+
+
 def test_grammar_leaves_no_pair_twice():
     """A rare passage that comes twice between random ids, and runs of one id."""
     rng = np.random.default_rng(3)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import functools
 import sys
 import types
 import uuid
@@ -54,6 +56,28 @@ def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
             yield batch.slice(a, b - a)
 
 
+def release_memory() -> None:
+    """Hand memory that is free again back to the system, which allocators else keep."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
+def releasing(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A task that hands back its memory at its end.
+
+    Python workers outlast their tasks.  Several wait idle on each executor, and
+    what they keep would add up beside those that work."""
+
+    @functools.wraps(task)
+    def run(batches):
+        yield from task(batches)
+        release_memory()
+
+    return run
+
+
 def per_worker(key: object, make: Callable[[], Any]) -> Any:
     """The object that ``make`` gives, made once per Python worker.
 

@@ -39,7 +39,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.llm.common import stored
+from venuelens.llm.common import releasing, stored
 
 SLOTS = 1 << 16
 BUCKETS = 1 << 14
@@ -111,7 +111,7 @@ def latent_space(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Latent coordinates of one occurrence of each bucket (a row per bucket),
     and the number of passages that hold the bucket."""
     columns = [f"s{k}" for k in range(RANK)]
-    parts = words.mapInArrow(_sketch, "bucket int, seen long, " + ", ".join(f"{c} double" for c in columns))
+    parts = words.mapInArrow(releasing(_sketch), "bucket int, seen long, " + ", ".join(f"{c} double" for c in columns))
     sums = parts.groupBy("bucket").agg(F.sum("seen").alias("seen"), *[F.sum(c).alias(c) for c in columns])
     table = sums.toPandas().set_index("bucket").reindex(range(BUCKETS + 1), fill_value=0)
     passages, seen = max(int(table["seen"].iloc[-1]), 1), table["seen"].to_numpy()[:-1]
@@ -329,7 +329,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     space, seen = latent_space(words)
     found = spark.createDataFrame([], "doc_id long, item int, at_word long, cosine double, common double, answered boolean")
     for at in range(0, len(items), ITEMS):
-        part = words.mapInArrow(_search(items[at:at + ITEMS], space, seen), found.schema)
+        part = words.mapInArrow(releasing(_search(items[at:at + ITEMS], space, seen)), found.schema)
         found = found.union(part.withColumn("item", F.col("item") + at))
     kind = benchmark.schema["item_id"].dataType.simpleString()
     names = spark.createDataFrame([(k, i.item_id) for k, i in enumerate(items)], f"item int, item_id {kind}")

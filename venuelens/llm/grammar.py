@@ -54,10 +54,10 @@ def _ranks(codes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _overlapping(places: np.ndarray) -> np.ndarray:
-    """Every other place of each run of neighbours, from its second on."""
+    """Marks every other place of each run of neighbours, from its second on."""
     order = np.arange(len(places))
     first = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) == 1, 0, order))
-    return places[(order - first) % 2 == 1]
+    return (order - first) % 2 == 1
 
 
 def compress(ids: np.ndarray, first_symbol: int, barrier: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,73 +68,82 @@ def compress(ids: np.ndarray, first_symbol: int, barrier: int) -> tuple[np.ndarr
     what it ends can be cut out of the body."""
     body, rules, symbols = ids.astype(np.int32), [np.zeros((0, 2), np.int32)], first_symbol
     # Places whose pair may repeat.  A pair met once never comes back: new ones hold new symbols.
-    alive = np.ones(len(body), bool)
-    while len(body):
-        free = body != barrier
-        alive[:-1] &= free[:-1] & free[1:]
-        alive[-1] = False
-        at = np.flatnonzero(alive)
+    at = np.arange(len(body) - 1)
+    while len(at):
         left, right = body[at], body[at + 1]
+        free = (left != barrier) & (right != barrier)
+        at, left, right = at[free], left[free], right[free]
         # In a run of one symbol, every other pair counts; the rest overlap with them.
-        skipped = _overlapping(at[left == right])
-        if len(skipped):
-            alive[skipped] = False
-            counted = alive[at]
-            at, left, right = at[counted], left[counted], right[counted]
+        same = np.flatnonzero(left == right)
+        same = same[_overlapping(at[same])]
+        skipped = at[same]
+        if len(same):
+            at, left, right = np.delete(at, same), np.delete(left, same), np.delete(right, same)
         if not len(at):
             break
         width = symbols.bit_length()
-        rank = np.zeros(len(body) + 2, np.int32)  # with one place before the first and one after the last
-        rank[at + 1] = _ranks(left.astype(np.int64) << width | right, 2 * width)
-        here = rank[1:-1]
-        chosen = np.flatnonzero((here > rank[:-2]) & (here > rank[2:]))
+        rank = _ranks(left.astype(np.int64) << width | right, 2 * width)
         # The highest rank wins everywhere, so each pass replaces at least one pair.
-        uses = np.bincount(here[chosen])
-        chosen = chosen[uses[here[chosen]] > 1]
-        if not len(chosen):
+        wins, apart = rank > 0, np.diff(at) > 1
+        wins[1:] &= apart | (rank[1:] > rank[:-1])
+        wins[:-1] &= apart | (rank[:-1] > rank[1:])
+        won = np.flatnonzero(wins)
+        uses = np.bincount(rank[won])
+        won = won[uses[rank[won]] > 1]
+        if not len(won):
             break
         used = np.flatnonzero(uses > 1)
         uses[used] = np.arange(len(used))
-        number = uses[here[chosen]]
+        number = uses[rank[won]]
         example = np.empty(len(used), np.int64)
-        example[number] = chosen
-        rules.append(np.stack([body[example], body[example + 1]], axis=1))
-        alive = here > 0
-        alive[skipped] = alive[chosen] = True
-        alive[chosen[chosen > 0] - 1] = True
+        example[number] = won
+        rules.append(np.stack([left[example], right[example]], axis=1))
+        chosen = at[won]
+        alive = np.zeros(len(body), bool)
+        alive[at[rank > 0]] = alive[skipped] = alive[np.maximum(chosen - 1, 0)] = True
         body[chosen] = symbols + number
         keep = np.ones(len(body), bool)
         keep[chosen + 1] = False
         # What followed a replaced pair now follows its symbol.
         body, alive = body[keep], alive[keep]
+        at = np.flatnonzero(alive[:-1])
         symbols += len(used)
     return body.astype(np.uint32), np.concatenate(rules).astype(np.uint32)
 
 
 def expansion_lengths(rules: np.ndarray, first_symbol: int) -> np.ndarray:
-    """How many ids each nonterminal stands for."""
+    """How many ids each nonterminal stands for.  Rules hold only symbols defined before them."""
     sizes = np.ones(first_symbol + len(rules), np.int64)
-    while True:  # once per level of nested rules
-        longer = sizes[rules].sum(axis=1)
-        if (longer == sizes[first_symbol:]).all():
-            return longer.astype(np.uint32)
-        sizes[first_symbol:] = longer
+    newest = np.maximum.accumulate(rules.max(axis=1)) if len(rules) else np.zeros(0, np.int64)
+    done = 0
+    while done < len(rules):  # all rules up to the first that needs one of these
+        upto = int(np.searchsorted(newest, first_symbol + done))
+        sizes[first_symbol + done:first_symbol + upto] = sizes[rules[done:upto]].sum(axis=1)
+        done = upto
+    return sizes[first_symbol:].astype(np.uint32)
 
 
 class Decoder:
-    """Expands any slice of a body under its rules."""
+    """Expands any slice of a body under its rules.
+
+    Only what the slice holds is unfolded, each symbol straight to its place, so
+    memory follows the ids that come out, however deep the rules are nested."""
 
     def __init__(self, rules: np.ndarray, lengths: np.ndarray, first_symbol: int):
-        flat = rules.reshape(-1)
-        while (nested := flat >= first_symbol).any():  # unfold one level at a time
-            sizes = 1 + nested
-            at = (np.cumsum(sizes) - sizes)[nested]
-            pairs = rules[flat[nested] - first_symbol]
-            flat = np.repeat(flat, sizes)
-            flat[at], flat[at + 1] = pairs[:, 0], pairs[:, 1]
-        self.flat = np.concatenate([np.arange(first_symbol, dtype=np.uint32), flat])
-        self.lengths = np.concatenate([np.ones(first_symbol, np.int64), lengths.astype(np.int64)])
-        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.first_symbol = first_symbol
+        self.left, self.right = (np.ascontiguousarray(side) for side in rules.T)
+        self.sizes = np.concatenate([np.ones(first_symbol, np.uint32), lengths.astype(np.uint32)])
 
     def expand(self, body: np.ndarray) -> np.ndarray:
-        return gather(body, self.starts, self.lengths, self.flat)
+        ends = np.cumsum(self.sizes[body], dtype=np.int64)
+        out = np.empty(ends[-1] if len(ends) else 0, np.uint32)
+        symbols, places = body, ends - self.sizes[body]
+        while len(symbols):  # once per level of nested rules
+            nested = symbols >= self.first_symbol
+            plain = ~nested
+            out[places[plain]] = symbols[plain]
+            rule, places = symbols[nested] - self.first_symbol, places[nested]
+            left = self.left[rule]
+            symbols = np.concatenate([left, self.right[rule]])
+            places = np.concatenate([places, places + self.sizes[left]])
+        return out

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuelens.llm.common import per_worker
+from venuelens.llm.common import per_worker, releasing
 
 UNDETERMINED = "und"
 BLOCK = 2048
@@ -102,6 +102,7 @@ def language_of(text: Column, model: LanguageModel, min_margin: float = MIN_MARG
     """Struct ``lang``, ``score`` (relative margin, 0 to 1) and ``reliable``."""
 
     @F.pandas_udf("lang string, score double, reliable boolean")
+    @releasing
     def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names = [name for name, _ in model.dictionaries]
         encoders = per_worker(hash(model), lambda: _encoders(model))

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venuelens.llm import grammar
-from venuelens.llm.common import per_worker, text_slices, work_path
+from venuelens.llm.common import per_worker, release_memory, releasing, text_slices, work_path
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
@@ -180,6 +180,7 @@ def _shards(tokenizer_json: str):
         doc_ids, held, counts, size = [], [], [], 0
 
         def packed() -> pa.RecordBatch:
+            release_memory()  # what encoding took, before compression takes as much
             return _pack(part, first, doc_ids, np.concatenate(held), np.concatenate(counts), encoder.size)
 
         for batch in (piece for whole in batches for piece in text_slices(whole, "text")):
@@ -203,7 +204,7 @@ def _shards(tokenizer_json: str):
 def token_shards(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """One row per shard, documents in ascending doc_id order over all parts."""
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    return ordered.mapInArrow(_shards(tokenizer_json), SHARD_SCHEMA)
+    return ordered.mapInArrow(releasing(_shards(tokenizer_json)), SHARD_SCHEMA)
 
 
 def tokenizer_text(folder: str | None = None, name: str = TOKENIZER) -> str:
@@ -247,7 +248,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     documents before it), ``n_tokens`` and ``ids_crc32`` over its ids as
     little-endian 32-bit integers."""
     shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
-    found = shards.mapInArrow(_documents, "part int, doc_id long, place long, n_tokens long, ids_crc32 long")
+    found = shards.mapInArrow(releasing(_documents), "part int, doc_id long, place long, n_tokens long, ids_crc32 long")
     # One row per part of the sorted range: as many as the writing job had tasks.
     sizes = shards.select("part", F.expr("aggregate(id_counts, 0L, (a, b) -> a + b)").alias("ids"))
     before = sizes.groupBy("part").agg(F.sum("ids").alias("ids")).select(
