@@ -4,6 +4,7 @@ round trips.  All texts are made up for the tests."""
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import random
 import re
@@ -379,6 +380,25 @@ def test_variants_of_a_word_share_its_encoding(tokenizer_dir):
     assert len(encoder.known.lengths) == 6
 
 
+def test_words_of_letters_skip_the_tokenizer(tokenizer_dir, monkeypatch):
+    """Only the model sees them, with the same ids as before; a tokenizer that changes such words keeps its own way."""
+    encoder = tokens.WordEncoder(tokens.tokenizer_text())
+    together, seen = encoder._learn_together, []
+    monkeypatch.setattr(encoder, "_learn_together", lambda stems: seen.extend(stems.to_pylist()) or together(stems))
+    words = [a + b for a in tokens._LETTERS for b in ("", "ing", "ßÿé")] + ["don't", "x1", "日本", "<|endoftext|>"]
+    want = [encoder.tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    ids, counts = encoder.encode(pa.array(words))
+    assert ids.tolist() == [i for each in want for i in each] and counts.tolist() == [len(each) for each in want]
+    assert not any(word.isalpha() and word.isascii() for word in seen) and "x1" in seen
+
+    changed = json.loads(tokens.tokenizer_text())
+    changed["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"String": "e"}, "behavior": "Isolated", "invert": False}, changed["pre_tokenizer"]]}
+    other = tokens.WordEncoder(json.dumps(changed))
+    want = [other.tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    assert other.spelling is None and other.encode(pa.array(words))[0].tolist() == [i for each in want for i in each]
+
+
 def test_single_documents_decode_alone(docs, tokenizer_dir):
     encoder = tokens.WordEncoder(tokens.tokenizer_text())
     for row in tokens.token_shards(docs, tokens.tokenizer_text()).collect():

@@ -20,6 +20,7 @@ import json
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,6 +48,7 @@ _LETTERS = "".join(chr(c) for c in (*range(0x41, 0x5B), *range(0x61, 0x7B), *ran
 _SIGNS = "".join(chr(c) for c in range(0x21, 0x7F) if not chr(c).isalnum() and chr(c) not in "'<")
 _SIMPLE = rf"^[{_LETTERS}]+[{re.escape(_SIGNS)}]*$"
 _PLAIN = rf"^([{_LETTERS}]+|[\x00-;=-\x7f]*)$"
+_ONLY_LETTERS = rf"^[{_LETTERS}]+$"
 
 
 def _split(words: pa.Array) -> tuple[pa.Array, pa.Array]:
@@ -95,10 +97,35 @@ class WordEncoder:
         self.plain = Tokenizer.from_str(json.dumps(parts | {"normalizer": None}))
         special = [t for t in parts["added_tokens"] if t["special"]][-1]
         self.mark, self.mark_id = special["content"], special["id"]
+        self.spelling = self._spelling()
         self.known = WordTable(pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(0, np.int64))
 
+    def _spelling(self) -> dict[int, str] | None:
+        """How the model spells each letter, if the tokenizer hands it words of letters
+        whole.  Such words can go to the model at once, in half the time."""
+        split, letters = self.plain.pre_tokenizer, "".join(sorted(set(_LETTERS.lower())))
+        if split is None:
+            return None
+        spelling = {ord(c): "".join(piece for piece, _ in split.pre_tokenize_str(c)) for c in letters}
+        whole = [piece for piece, _ in split.pre_tokenize_str(letters)] == [letters.translate(spelling)]
+        return spelling if whole else None
+
     def _learn(self, stems: pa.Array) -> WordTable:
         """Ids of new stems."""
+        if self.spelling is None:
+            return self._learn_together(stems)
+        letters = pc.match_substring_regex(stems, _ONLY_LETTERS)
+        words, tokenize = stems.filter(letters), self.plain.model.tokenize
+        ids, lengths = array("I"), array("q")
+        for word in words.to_pylist():
+            found = tokenize(word.translate(self.spelling))
+            ids.extend([token.id for token in found])
+            lengths.append(len(found))
+        table = WordTable(words, np.array(ids, np.uint32), np.array(lengths, np.int64))
+        return table.joined(self._learn_together(stems.filter(pc.invert(letters))))
+
+    def _learn_together(self, stems: pa.Array) -> WordTable:
+        """Ids of stems that go through the whole tokenizer, many at once."""
         simple = pc.match_substring_regex(stems, _PLAIN)
         plain, rest = stems.filter(simple).to_pylist(), stems.filter(pc.invert(simple)).to_pylist()
         marked, other = [s for s in rest if self.mark in s], [s for s in rest if self.mark not in s]
